@@ -100,6 +100,7 @@ def per_record_edges(pairs: DataFrame) -> DataFrame:
         year.alias("year"),
         F.explode(F.sequence(F.lit(1), F.col("pair_rows").cast("int"))).alias("_i"),
     ).drop("_i")
+    year = F.col("year")
     return expanded.select(
         "source",
         "target",

@@ -29,7 +29,9 @@ def raw_credits(records: DataFrame) -> DataFrame:
     ).select("eprintid", "publication", "date", "kind", "role", F.col("name").alias("raw_name"))
 
 
-def clean_mentions(records: DataFrame, key_width: int | None = KEY_WIDTH) -> DataFrame:
+def clean_mentions(
+    records: DataFrame, key_width: int | None = KEY_WIDTH, extra_cols: list[str] | None = None
+) -> DataFrame:
     """Clean credited names and key them by record.
 
     Every record row counts, copies and older versions included.  Blank names
@@ -41,13 +43,17 @@ def clean_mentions(records: DataFrame, key_width: int | None = KEY_WIDTH) -> Dat
     Names are cleaned inside the credit array, before unnesting, so the
     cleaning runs once per credit and the blank-name filter (on a generator
     output) cannot be pushed below it and re-evaluate the cleaning.
+    `extra_cols` are carried through unchanged (e.g. the search that selected
+    the record).
     """
+    extra = list(extra_cols or [])
     key = record_key(F.col("eprintid"), F.col("publication"), key_width)
     if key_width is None:
         label = F.coalesce(F.col("publication"), F.lit(""))
     else:
         label = publication_label(key)
     keyed = records.select(
+        *extra,
         "eprintid",
         key.alias("record_key"),
         label.alias("label"),
@@ -55,7 +61,7 @@ def clean_mentions(records: DataFrame, key_width: int | None = KEY_WIDTH) -> Dat
         year_of(F.col("date")).alias("year"),
         F.inline(credit_array(name_fn=clean_name)),
     )
-    return keyed.where(F.col("name") != "").select(*MENTION_COLUMNS)
+    return keyed.where(F.col("name") != "").select(*extra, *MENTION_COLUMNS)
 
 
 def name_cleaning_audit(records: DataFrame) -> DataFrame:

@@ -55,14 +55,19 @@ def key_members(mentions: DataFrame, key: str = "record_key") -> DataFrame:
 
 
 def name_pairs(
-    members: DataFrame, key: str = "record_key", split_size: int = DEFAULT_SPLIT_SIZE
+    members: DataFrame,
+    key: str = "record_key",
+    split_size: int = DEFAULT_SPLIT_SIZE,
+    carry: list[str] | None = None,
 ) -> DataFrame:
     """Distinct name pairs per key with the number of mention pairs they stand for.
 
     Columns: key, label, source, target, start, end, pair_rows; `source <
     target` in binary UTF-8 order, so there are no self-pairs and each
-    unordered pair appears once per key.
+    unordered pair appears once per key.  Each per-name column in `carry`
+    comes out twice, as `<col>_source` and `<col>_target`.
     """
+    carry = list(carry or [])
     splits = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(split_size))).cast("int")
     left = members.select(
         key,
@@ -71,12 +76,14 @@ def name_pairs(
         "end",
         F.col("name").alias("source"),
         F.col("m").alias("m_source"),
+        *[F.col(c).alias(f"{c}_source") for c in carry],
         F.pmod(F.xxhash64("name"), splits).cast("int").alias("salt"),
     )
     right = members.select(
         key,
         F.col("name").alias("target"),
         F.col("m").alias("m_target"),
+        *[F.col(c).alias(f"{c}_target") for c in carry],
         F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"),
     )
     return (
@@ -90,6 +97,7 @@ def name_pairs(
             "start",
             "end",
             (F.col("m_source") * F.col("m_target")).alias("pair_rows"),
+            *[F.col(f"{c}_{side}") for c in carry for side in ("source", "target")],
         )
     )
 

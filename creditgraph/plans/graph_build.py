@@ -34,6 +34,11 @@ class CreditGraph:
     def mentions(self) -> DataFrame:
         return self._get("mentions", lambda: mentions.clean_mentions(self.records, self.key_width))
 
+    def keep_mentions(self) -> "CreditGraph":
+        """Persist mentions too, for jobs that count or reuse them beside the graph."""
+        self._cache["mentions"] = self.mentions.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
     @property
     def members(self) -> DataFrame:
         """Per (key, name) rows, persisted: both sides of the pairing self-join read them."""

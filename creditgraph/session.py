@@ -65,3 +65,37 @@ def output_root(spark: SparkSession) -> str:
 def job_output_dir(spark: SparkSession, job: str) -> str:
     """The folder of `job` under the output root; each run overwrites what is there."""
     return f"{output_root(spark)}/{job}"
+
+
+class RoundState:
+    """State of an iterative job: persisted each round, checkpointed every few rounds.
+
+    Persisting keeps a round cheap; a reliable checkpoint every `every`
+    rounds bounds the lineage, so a lost executor replays at most that many
+    rounds.  `advance` returns the new state and releases the previous one
+    once the new one has been materialised by the caller's next action.
+    """
+
+    def __init__(self, every: int = 5):
+        self.every = every
+        self.rounds = 0
+        self._previous: DataFrame | None = None
+
+    def advance(self, state: DataFrame) -> DataFrame:
+        from pyspark import StorageLevel
+
+        self.rounds += 1
+        if self.rounds % self.every == 0:
+            new = reliable_checkpoint(state)
+        else:
+            new = state.persist(StorageLevel.MEMORY_AND_DISK)
+        self._release()
+        self._previous = new
+        return new
+
+    def _release(self) -> None:
+        if self._previous is not None and self._previous.storageLevel.useMemory:
+            self._previous.unpersist()
+
+    def close(self) -> None:
+        self._previous = None

@@ -190,7 +190,11 @@ def land_chunks(chunks: DataFrame) -> tuple[DataFrame, DataFrame]:
     of each element; persist the input of this function (or write the two
     outputs in one job) when both are needed.
     """
-    scanned = scan_chunks(chunks)
+    return land_chunks_from_scan(scan_chunks(chunks))
+
+
+def land_chunks_from_scan(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`land_chunks` on the output of `scan_chunks` (persist it to share one parse)."""
     ok = ~F.col("malformed") & ~F.col("missing_id")
     landed = scanned.where(ok).select("chunk_id", "exported_at", F.posexplode("parsed").alias("element_index", "p"))
     landed = landed.select("chunk_id", "exported_at", "element_index", *landed_record(F.col("p")))
