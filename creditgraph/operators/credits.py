@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from creditgraph.functions.names import person_name
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _items(list_col: str) -> Column:
@@ -56,8 +57,8 @@ def credit_array(
             F.lit("group").alias("kind"),
             fix(x["name"] if role_default is None else F.coalesce(x["name"], F.lit(""))).alias("name"),
             role(x).alias("role"),
-            _NULL_STR.alias("family"),
-            _NULL_STR.alias("given"),
+            _null_str().alias("family"),
+            _null_str().alias("given"),
         ),
     )
     artists = F.transform(
@@ -65,9 +66,9 @@ def credit_array(
         lambda x: F.struct(
             F.lit("artist").alias("kind"),
             fix(x).alias("name"),
-            _NULL_STR.alias("role"),
-            _NULL_STR.alias("family"),
-            _NULL_STR.alias("given"),
+            _null_str().alias("role"),
+            _null_str().alias("family"),
+            _null_str().alias("given"),
         ),
     )
     return F.concat(people, groups, artists)
@@ -117,7 +118,7 @@ def creator_roster(records: DataFrame) -> DataFrame:
 
 def tagged_rosters(records: DataFrame, include_creators: bool = False) -> DataFrame:
     """The rosters as one table `(roster, eprintid, name, role)`, role null for artists and creators."""
-    null_role = _NULL_STR.alias("role")
+    null_role = _null_str().alias("role")
     parts = [
         person_roster(records).select(F.lit("person").alias("roster"), "eprintid", "name", "role"),
         group_roster(records).select(F.lit("group").alias("roster"), "eprintid", "name", "role"),

@@ -4,7 +4,7 @@ Jobs cut long lineages with reliable checkpoints written to the folder the
 cluster names in `spark.checkpoint.dir` (shared storage on a cluster), never
 with local checkpoints, so a lost executor cannot lose materialised state.
 Job outputs that a caller does not place explicitly go under
-`creditgraph.output.dir` when set, else under the checkpoint folder.
+`spark.creditgraph.output.dir` when set, else under the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def output_root(spark: SparkSession) -> str:
     """Where jobs write when the caller gives no explicit location."""
-    explicit = spark.conf.get("creditgraph.output.dir", None)
+    explicit = spark.conf.get("spark.creditgraph.output.dir", None)
     if explicit:
         return explicit.rstrip("/")
     return f"{checkpoint_root(spark).rstrip('/')}/creditgraph-output"

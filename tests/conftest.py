@@ -28,7 +28,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("creditgraph.output.dir", os.path.join(scratch, "out"))
+        .config("spark.creditgraph.output.dir", os.path.join(scratch, "out"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
