@@ -168,3 +168,28 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_name_pairs_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Node-name pairs with trigram Jaccard similarity of at least 0.8 (exact prefix filtering)."""
     return sketches.similar_name_pairs(_graph(spark, data_dir).nodes.select("name"))
+
+
+DEFAULT_CUTOFF = 2005
+
+
+def group_role_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted roles for group credits without one, from a model trained on the rest."""
+    from creditgraph.operators import learning
+
+    records = read_catalogue(spark, data_dir)
+    credits = reliable_checkpoint(learning.group_credits(records))
+    model, _, _ = learning.train_role_model(credits)
+    return learning.predict_missing_roles(model, credits)
+
+
+def collaboration_link_prediction(spark: SparkSession, data_dir: str, cutoff: int = DEFAULT_CUTOFF) -> DataFrame:
+    """Top-10 predicted new collaborators per name from the graph up to `cutoff`, marked if realised."""
+    from creditgraph.operators import learning
+
+    g = _graph(spark, data_dir)
+    past, new = learning.split_graph(g.name_pairs, cutoff)
+    past = reliable_checkpoint(past)
+    new = reliable_checkpoint(new)
+    g.release()
+    return learning.predict_links(past, new)
