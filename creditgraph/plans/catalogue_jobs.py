@@ -147,33 +147,33 @@ def saved_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return numbered.select("search_id", "pos", "eprintid", "date", "title")
 
 
-def _selected_rows(records: DataFrame, searches: DataFrame) -> DataFrame:
-    """Catalogue rows selected by each search, with `search_id`, copies expanded."""
-    matches = selection.expand_copies(selection.saved_search_matches(records, searches))
-    versions = records.dropDuplicates(["eprintid", "lastmod"])
-    return matches.join(versions, ["eprintid", "lastmod"])
-
-
 def edges_per_saved_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged edges among the records each saved search selects, keyed by search."""
+    """Merged edges among the records each saved search selects, keyed by search.
+
+    Edges are built once per distinct query (mode plus sorted terms) and then
+    attached to every saved search with that query.
+    """
     from creditgraph.operators import pairs
     from creditgraph.operators.mentions import clean_mentions
 
     records = read_catalogue(spark, data_dir)
-    selected = _selected_rows(records, read_saved_searches(spark, data_dir))
-    mentions = clean_mentions(selected, extra_cols=["search_id"])
-    # Pairs form within one search's copy of a record key: scope the key by search.
-    scoped = mentions.withColumn(
-        "record_key", F.concat(F.col("search_id").cast("string"), F.lit("\u0001"), "record_key")
-    )
-    name_pairs = pairs.name_pairs(pairs.key_members(scoped)).withColumn(
-        "search_id", F.substring_index("record_key", "\u0001", 1).cast("bigint")
+    signatures = selection.search_signatures(read_saved_searches(spark, data_dir))
+    matches = selection.expand_copies(selection.signature_matches(records, signatures))
+    selected = matches.join(records.dropDuplicates(["eprintid", "lastmod"]), ["eprintid", "lastmod"])
+    mentions = clean_mentions(selected, extra_cols=["signature"])
+    # Pairs form within one query's copy of a record key: scope the key by query.
+    scoped = mentions.withColumn("record_key", F.concat(F.col("signature"), F.lit("\u0001"), "record_key"))
+    found = pairs.name_pairs(pairs.key_members(scoped)).withColumn(
+        "signature", F.substring_index("record_key", "\u0001", 1)
     )
-    return name_pairs.groupBy("search_id", "source", "target").agg(
+    per_query = found.groupBy("signature", "source", "target").agg(
         F.sum("pair_rows").cast("bigint").alias("weight"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),
     )
+    return per_query.join(signatures.select("search_id", "signature"), "signature").select(
+        "search_id", "source", "target", "weight", "start", "end"
+    )
 
 
 def search_then_graph(

@@ -72,14 +72,14 @@ class RoundState:
 
     Persisting keeps a round cheap; a reliable checkpoint every `every`
     rounds bounds the lineage, so a lost executor replays at most that many
-    rounds.  `advance` returns the new state and releases the previous one
-    once the new one has been materialised by the caller's next action.
+    rounds.  A round's state is released two rounds later, once the state
+    built from it has been materialised by the caller's action.
     """
 
     def __init__(self, every: int = 5):
         self.every = every
         self.rounds = 0
-        self._previous: DataFrame | None = None
+        self._kept: list[DataFrame] = []
 
     def advance(self, state: DataFrame) -> DataFrame:
         from pyspark import StorageLevel
@@ -89,13 +89,15 @@ class RoundState:
             new = reliable_checkpoint(state)
         else:
             new = state.persist(StorageLevel.MEMORY_AND_DISK)
-        self._release()
-        self._previous = new
+        self._kept.append(new)
+        while len(self._kept) > 2:
+            old = self._kept.pop(0)
+            if old.storageLevel.useMemory or old.storageLevel.useDisk:
+                old.unpersist()
         return new
 
-    def _release(self) -> None:
-        if self._previous is not None and self._previous.storageLevel.useMemory:
-            self._previous.unpersist()
-
     def close(self) -> None:
-        self._previous = None
+        for df in self._kept:
+            if df.storageLevel.useMemory or df.storageLevel.useDisk:
+                df.unpersist()
+        self._kept = []
