@@ -151,3 +151,32 @@ def group_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edges_and_year(df: DataFrame) -> DataFrame:
     return df.select("source", "target", F.col("start").alias("year"))
+
+
+def normalised_xml_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the normalised catalogue as XML (root eprints, row eprint) and read it back."""
+    from creditgraph.sources import xml
+
+    path = f"{job_output_dir(spark, 'normalised_xml_sink')}/catalogue.xml"
+    xml.write_normalised_xml(credits.combined_credits(read_catalogue(spark, data_dir)), path)
+    return xml.read_normalised_xml(spark, path)
+
+
+def roster_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the person, group and artist rosters as CSV files; return what reads back, tagged."""
+    from creditgraph.sources.csv_sinks import read_roster, write_roster
+
+    records = read_catalogue(spark, data_dir)
+    out = job_output_dir(spark, "roster_csv_export")
+    rosters = {
+        "person": (credits.person_roster(records).select("name", "role"), True),
+        "group": (credits.group_roster(records).select("name", "role"), True),
+        "artist": (credits.artist_roster(records).select("name"), False),
+    }
+    parts = []
+    for tag, (roster, with_role) in rosters.items():
+        write_roster(roster, f"{out}/{tag}.csv")
+        back = read_roster(spark, f"{out}/{tag}.csv", with_role)
+        role = F.col("role") if with_role else F.lit(None).cast("string")
+        parts.append(back.select(F.lit(tag).alias("roster"), "name", role.alias("role")))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
