@@ -24,23 +24,27 @@ def clean_name_sql(raw: str) -> str:
 
 YEAR_SQL = "CASE WHEN regexp_matches(date, '^[0-9]{4}') THEN CAST(substring(date, 1, 4) AS INTEGER) END"
 
-RAW_CREDITS_SQL = """
+def raw_credits_sql(source: str = "catalogue_records") -> str:
+    return f"""
 raw_credits AS (
   SELECT eprintid, publication, date, 'person' AS kind, c.type AS role,
          coalesce(c.name.family, '') || ', ' || coalesce(c.name.given, '') AS raw_name
-  FROM (SELECT eprintid, publication, date, unnest(contributors.item) AS c FROM catalogue_records)
+  FROM (SELECT eprintid, publication, date, unnest(contributors.item) AS c FROM {source})
   UNION ALL
   SELECT eprintid, publication, date, 'group', g.type, g.name
-  FROM (SELECT eprintid, publication, date, unnest(group_contributors.item) AS g FROM catalogue_records)
+  FROM (SELECT eprintid, publication, date, unnest(group_contributors.item) AS g FROM {source})
   UNION ALL
   SELECT eprintid, publication, date, 'artist', NULL, a
-  FROM (SELECT eprintid, publication, date, unnest(artists.item) AS a FROM catalogue_records)
+  FROM (SELECT eprintid, publication, date, unnest(artists.item) AS a FROM {source})
 )"""
 
-CLEAN_MENTIONS_CTE = (
-    "WITH"
-    + RAW_CREDITS_SQL
-    + f""",
+
+def clean_mentions_cte(source: str = "catalogue_records", prefix: str = "WITH") -> str:
+    """The mentions CTE over `source`; `prefix` lets callers put their own CTEs first."""
+    return (
+        prefix
+        + raw_credits_sql(source)
+        + f""",
 keyed AS (
   SELECT eprintid,
          substring(eprintid || '|' || coalesce(publication, ''), 1, 35) || '...' AS record_key,
@@ -56,7 +60,10 @@ clean_mentions AS (
          date, year, kind, role, name
   FROM keyed WHERE name IS NOT NULL AND name <> ''
 )"""
-)
+    )
+
+
+CLEAN_MENTIONS_CTE = clean_mentions_cte()
 
 CLEAN_MENTIONS_SQL = CLEAN_MENTIONS_CTE + "\nSELECT * FROM clean_mentions"
 
@@ -117,3 +124,129 @@ ends AS (SELECT source AS name, weight FROM edges UNION ALL SELECT target, weigh
 SELECT n.name, count(e.name) AS degree, CAST(coalesce(sum(e.weight), 0) AS BIGINT) AS weighted_degree
 FROM nodes n LEFT JOIN ends e ON n.name = e.name GROUP BY n.name"""
 )
+
+
+def edges_cte(source: str = "catalogue_records", prefix: str = "WITH") -> str:
+    """Mentions, pairs and merged `edges` as CTEs over `source`."""
+    return (
+        clean_mentions_cte(source, prefix)
+        + _PAIRS_CTE
+        + f""",
+edges AS (
+  SELECT source, target, weight, start, "end", {_SPELL}, publications FROM (
+    SELECT source, target, count(*) AS weight, min(start) AS start, max("end") AS "end",
+           array_to_string(list_transform(list_sort(list_distinct(list(label))), lambda x: '_' || x), '')
+             AS publications
+    FROM pairs GROUP BY source, target)
+),
+nodes AS (SELECT name, min(year) AS start, max(year) AS "end" FROM clean_mentions GROUP BY name),
+ends AS (
+  SELECT source AS name, target AS other, weight FROM edges
+  UNION ALL SELECT target, source, weight FROM edges
+)"""
+    )
+
+
+NODE_DEGREES_SQL = (
+    edges_cte()
+    + """
+SELECT n.name, count(e.name) AS degree, CAST(coalesce(sum(e.weight), 0) AS BIGINT) AS weighted_degree
+FROM nodes n LEFT JOIN ends e ON n.name = e.name GROUP BY n.name"""
+)
+
+MERGED_EDGES_DISTINCT_RECORDS_SQL = (
+    clean_mentions_cte()
+    + _PAIRS_CTE
+    + f"""
+SELECT source, target, weight, start, "end", {_SPELL}, publications FROM (
+  SELECT source, target, count(DISTINCT record_key) AS weight, min(start) AS start, max("end") AS "end",
+         array_to_string(list_transform(list_sort(list_distinct(list(label))), lambda x: '_' || x), '')
+           AS publications
+  FROM pairs GROUP BY source, target)"""
+)
+
+CURRENT_SNAPSHOT_EDGES_SQL = (
+    edges_cte(
+        "live",
+        prefix="""WITH live AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY eprintid ORDER BY lastmod DESC) AS rn FROM catalogue_records)
+  WHERE rn = 1 AND eprint_status <> 'deletion'
+),""",
+    )
+    + "\nSELECT * FROM edges"
+)
+
+TOP_COLLABORATORS_SQL = (
+    edges_cte()
+    + """
+SELECT name, rank, other AS collaborator, weight FROM (
+  SELECT name, other, weight,
+         CAST(row_number() OVER (PARTITION BY name ORDER BY weight DESC, other ASC) AS INTEGER) AS rank
+  FROM ends)
+WHERE rank <= 10"""
+)
+
+ISOLATED_NAMES_SQL = (
+    edges_cte()
+    + """
+SELECT n.name, n.start, n."end", (SELECT count(*) FROM clean_mentions m WHERE m.name = n.name) AS mentions
+FROM nodes n WHERE n.name NOT IN (SELECT name FROM ends)"""
+)
+
+YEARLY_EDGE_SLICES_SQL = (
+    clean_mentions_cte()
+    + _PAIRS_CTE
+    + """
+SELECT start AS year, source, target, count(*) AS weight FROM pairs
+WHERE start IS NOT NULL GROUP BY start, source, target"""
+)
+
+NEW_EDGES_PER_YEAR_SQL = (
+    edges_cte()
+    + """,
+nn AS (SELECT start AS year, count(*) AS new_names FROM nodes WHERE start IS NOT NULL GROUP BY start),
+ne AS (SELECT start AS year, count(*) AS new_edges FROM edges WHERE start IS NOT NULL GROUP BY start)
+SELECT CAST(coalesce(nn.year, ne.year) AS INTEGER) AS year,
+       coalesce(nn.new_names, 0) AS new_names, coalesce(ne.new_edges, 0) AS new_edges
+FROM nn FULL OUTER JOIN ne ON nn.year = ne.year"""
+)
+
+CONTRIBUTOR_PUBLICATION_LINKS_SQL = (
+    clean_mentions_cte()
+    + """
+SELECT name, label, count(*) AS mentions, count(DISTINCT eprintid) AS records,
+       min(year) AS first_year, max(year) AS last_year
+FROM clean_mentions GROUP BY name, label"""
+)
+
+RECORD_MEMBERS_SQL = (
+    clean_mentions_cte()
+    + """
+SELECT record_key, any_value(label) AS label, list_sort(list(name)) AS names,
+       min(year) AS start, max(year) AS "end", count(*) AS mentions
+FROM clean_mentions GROUP BY record_key"""
+)
+
+GRAPH_TIME_WINDOW_SQL = (
+    clean_mentions_cte()
+    + _PAIRS_CTE
+    + f""",
+inside AS (SELECT * FROM pairs WHERE start BETWEEN 1980 AND 1989 AND "end" BETWEEN 1980 AND 1989)
+SELECT source, target, weight, start, "end", {_SPELL}, publications FROM (
+  SELECT source, target, count(*) AS weight, min(start) AS start, max("end") AS "end",
+         array_to_string(list_transform(list_sort(list_distinct(list(label))), lambda x: '_' || x), '')
+           AS publications
+  FROM inside GROUP BY source, target)"""
+)
+
+PER_RECORD_EDGES_SQL = (
+    clean_mentions_cte()
+    + _PAIRS_CTE
+    + """
+SELECT source, target, translate(record_key, '[]"', '___') AS edge_label, label AS magazine, start AS year,
+       CASE WHEN start IS NOT NULL THEN '<[' || start || ', ' || start || ']>' END AS sinterval,
+       CAST(start AS DECIMAL(5,1)) AS onset, CAST(start + 0.9 AS DECIMAL(5,1)) AS terminus,
+       CASE WHEN start IS NOT NULL THEN CAST(0.9 AS DECIMAL(5,1)) END AS duration
+FROM pairs"""
+)
