@@ -250,3 +250,53 @@ SELECT source, target, translate(record_key, '[]"', '___') AS edge_label, label
        CASE WHEN start IS NOT NULL THEN CAST(0.9 AS DECIMAL(5,1)) END AS duration
 FROM pairs"""
 )
+
+NAME_CLEANING_AUDIT_SQL = (
+    "WITH"
+    + raw_credits_sql()
+    + f""",
+counted AS (SELECT kind, raw_name, count(*) AS credits FROM raw_credits GROUP BY kind, raw_name)
+SELECT kind, raw_name, nullif({clean_name_sql('raw_name')}, '') AS clean_name, credits FROM counted"""
+)
+
+PUBLICATION_CONTRIBUTOR_SUMMARY_SQL = (
+    clean_mentions_cte()
+    + f""",
+rows AS (
+  SELECT publication, count(DISTINCT eprintid) AS records,
+         min({YEAR_SQL}) AS first_year, max({YEAR_SQL}) AS last_year
+  FROM catalogue_records GROUP BY publication
+),
+named AS (
+  SELECT publication, count(*) AS mentions, count(DISTINCT name) AS distinct_names
+  FROM (SELECT publication, {clean_name_sql('raw_name')} AS name FROM raw_credits)
+  WHERE name IS NOT NULL AND name <> ''
+  GROUP BY publication
+)
+SELECT rows.publication, rows.records, coalesce(named.mentions, 0) AS mentions,
+       coalesce(named.distinct_names, 0) AS distinct_names, rows.first_year, rows.last_year
+FROM rows LEFT JOIN named ON rows.publication IS NOT DISTINCT FROM named.publication"""
+)
+
+KEYWORD_COOCCURRENCE_SQL = f"""
+WITH kws AS (
+  SELECT {YEAR_SQL} AS year,
+         list_distinct(list_filter(
+           list_transform(string_split(coalesce(kw, ''), ';'),
+                          lambda x: lower(regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'))),
+           lambda x: x <> '')) AS ks
+  FROM catalogue_records
+),
+flat AS (SELECT year, ks, unnest(ks) AS a FROM kws)
+SELECT a AS keyword_a, b AS keyword_b, count(*) AS records, min(year) AS first_year, max(year) AS last_year
+FROM (SELECT year, a, unnest(ks) AS b FROM flat) WHERE a < b GROUP BY a, b"""
+
+YEARLY_ACTIVE_NAMES_SQL = (
+    edges_cte()
+    + """,
+years AS (SELECT unnest(range((SELECT min(start) FROM nodes), (SELECT max("end") FROM nodes) + 1)) AS year),
+an AS (SELECT y.year, count(n.name) AS c FROM years y JOIN nodes n ON y.year BETWEEN n.start AND n."end" GROUP BY y.year),
+ae AS (SELECT y.year, count(e.source) AS c FROM years y JOIN edges e ON y.year BETWEEN e.start AND e."end" GROUP BY y.year)
+SELECT CAST(years.year AS INTEGER) AS year, coalesce(an.c, 0) AS active_names, coalesce(ae.c, 0) AS active_edges
+FROM years LEFT JOIN an ON years.year = an.year LEFT JOIN ae ON years.year = ae.year"""
+)
