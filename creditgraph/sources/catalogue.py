@@ -42,9 +42,25 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    Per-row work here (name cleaning, XML parsing) is CPU-bound; a small table
+    stored as one row group would otherwise be processed by a single task.
+    Large inputs already have more splits than cores and are left alone, so
+    no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed catalogue: one row per landed record version."""
-    return spark.read.schema(CATALOGUE_SCHEMA).parquet(table_path(data_dir, "catalogue_records"))
+    return spread_small_input(
+        spark.read.schema(CATALOGUE_SCHEMA).parquet(table_path(data_dir, "catalogue_records"))
+    )
 
 
 def read_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +70,6 @@ def read_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_record_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw export chunks, one `<eprint>` element (or a damaged one) per row."""
-    return spark.read.schema(RECORD_XML_SCHEMA).parquet(table_path(data_dir, "record_xml"))
+    return spread_small_input(
+        spark.read.schema(RECORD_XML_SCHEMA).parquet(table_path(data_dir, "record_xml"))
+    )
