@@ -63,7 +63,9 @@ def node_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged co-credit edges, stored as the edges table and read back."""
     path = f"{job_output_dir(spark, 'merged_edges')}/edges"
-    catalogue_graph(spark, data_dir).edges.write.mode("overwrite").parquet(path)
+    g = catalogue_graph(spark, data_dir)
+    g.edges.write.mode("overwrite").parquet(path)
+    g.release()
     return spark.read.parquet(path)
 
 
@@ -116,7 +118,9 @@ def gml_document(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged edges written as a tab-separated CRLF edge list, read back."""
     path = f"{job_output_dir(spark, 'edge_list_export')}/edges.tsv"
-    write_edge_list(catalogue_graph(spark, data_dir).edges, path)
+    g = catalogue_graph(spark, data_dir)
+    write_edge_list(g.edges, path)
+    g.release()
     return read_edge_list(spark, path)
 
 

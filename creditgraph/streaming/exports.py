@@ -51,14 +51,16 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def read_log(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+def read_log(
+    spark: SparkSession, table: str, schema: str, before: int | None = None, keep_id: bool = False
+) -> DataFrame:
     """All rows of a per-batch log (optionally only batches before `before`)."""
     if not path_exists(spark, table):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], f"{schema}, batch_id BIGINT" if keep_id else schema)
     df = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(table)
     if before is not None:
         df = df.where(F.col("batch_id") < before)
-    return df.drop("batch_id")
+    return df if keep_id else df.drop("batch_id")
 
 
 def run_stream(
@@ -79,3 +81,67 @@ def run_stream(
     if available_now:
         query.awaitTermination()
     return query
+
+
+def _list_dirs(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
+class FoldedLog:
+    """A per-batch state log that is folded into a base snapshot every `every` batches.
+
+    `fold` merges rows of the log into current state (sums, minima, maxima,
+    winners); because it is associative, state = fold(base ∪ later batches).
+    The base after batch N is written to `base/upto=N` and only used once its
+    write has committed, so reads cost one base plus at most `every` batches,
+    however long the stream has run.  Re-running batch N rewrites the same
+    batch folder and refolds the same base, so replays stay idempotent.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        fold: Callable[[DataFrame], DataFrame],
+        every: int = 20,
+    ):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.fold = fold
+        self.every = every
+
+    def _bases(self) -> list[int]:
+        done = []
+        for name in _list_dirs(self.spark, f"{self.root}/base"):
+            if name.startswith("upto=") and path_exists(self.spark, f"{self.root}/base/{name}/_SUCCESS"):
+                done.append(int(name.split("=", 1)[1]))
+        return sorted(done)
+
+    def read(self, before: int | None = None, base_before: int | None = None) -> DataFrame:
+        """State folded from every batch before `before` (all batches when None).
+
+        `base_before` limits which bases may be used (a base is never read
+        while it is being rewritten).
+        """
+        limit = base_before if base_before is not None else before
+        usable = [b for b in self._bases() if limit is None or b < limit]
+        batches = read_log(self.spark, f"{self.root}/batches", self.schema, before=before, keep_id=True)
+        if usable:
+            upto = usable[-1]
+            base = self.spark.read.schema(self.schema).parquet(f"{self.root}/base/upto={upto}")
+            batches = batches.where(F.col("batch_id") > upto)
+            return self.fold(base.unionByName(batches.drop("batch_id")))
+        return self.fold(batches.drop("batch_id"))
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, f"{self.root}/batches", batch_id)
+        if batch_id > 0 and batch_id % self.every == 0:
+            state = self.read(before=batch_id + 1, base_before=batch_id)
+            state.write.mode("overwrite").parquet(f"{self.root}/base/upto={batch_id}")

@@ -16,7 +16,7 @@ from creditgraph.operators import catalogue, pairs
 from creditgraph.operators.mentions import clean_mentions
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, CATALOGUE_SCHEMA
-from creditgraph.streaming.exports import read_log, run_stream, write_batch
+from creditgraph.streaming.exports import FoldedLog, read_log, run_stream, write_batch
 
 REJECT_SCHEMA = "chunk_id BIGINT, export_file STRING, exported_at TIMESTAMP_NTZ, xml STRING, reason STRING"
 LANDED_SCHEMA = f"chunk_id BIGINT, {CATALOGUE_SCHEMA}"
@@ -54,28 +54,32 @@ class CatalogueUpsert:
     late older version never displaces a newer one.
     """
 
-    def __init__(self, spark: SparkSession, base: DataFrame, out: str):
+    def __init__(self, spark: SparkSession, base: DataFrame, out: str, fold_every: int = 20):
         self.spark = spark
         self.base = base
-        self.winners = f"{out}/landed_winners"
+        self.winners = FoldedLog(spark, f"{out}/landed_winners", LANDED_SCHEMA, _best_landed, fold_every)
         self.quarantine = f"{out}/quarantine"
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         scanned = xml.scan_chunks(batch).persist(StorageLevel.MEMORY_AND_DISK)
         landed, rejects = xml.land_chunks_from_scan(scanned)
-        order = F.struct(
-            F.col("lastmod").isNotNull(),
-            F.coalesce(F.col("lastmod"), F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")),
-            F.col("chunk_id"),
-        )
-        best = landed.groupBy("eprintid").agg(F.max_by(F.struct(*xml.LANDED_COLUMNS), order).alias("w"))
-        write_batch(best.select("w.*"), self.winners, batch_id)
+        self.winners.append(_best_landed(landed.select(*xml.LANDED_COLUMNS)), batch_id)
         write_batch(rejects, self.quarantine, batch_id)
         scanned.unpersist()
 
     def result(self) -> DataFrame:
-        landed = read_log(self.spark, self.winners, LANDED_SCHEMA)
-        return catalogue.upsert_catalogue(self.base, landed)
+        return catalogue.upsert_catalogue(self.base, self.winners.read())
+
+
+def _best_landed(landed: DataFrame) -> DataFrame:
+    """Per eprintid, the landed candidate with the greatest lastmod, then chunk_id."""
+    order = F.struct(
+        F.col("lastmod").isNotNull(),
+        F.coalesce(F.col("lastmod"), F.lit("1900-01-01 00:00:00").cast("timestamp_ntz")),
+        F.col("chunk_id"),
+    )
+    best = landed.groupBy("eprintid").agg(F.max_by(F.struct(*xml.LANDED_COLUMNS), order).alias("w"))
+    return best.select("w.*")
 
 
 MEMBER_SCHEMA = (
@@ -98,13 +102,22 @@ def _members(mentions: DataFrame) -> DataFrame:
 
 def _merge_members(log: DataFrame) -> DataFrame:
     return log.groupBy("record_key", "label", "name").agg(
-        F.sum("m").alias("m"),
+        F.sum("m").cast("bigint").alias("m"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),
         F.min("first_seen").alias("first_seen"),
     )
 
 
+def _merge_contributions(log: DataFrame) -> DataFrame:
+    return log.groupBy("source", "target").agg(
+        F.sum("weight").cast("bigint").alias("weight"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min("first_seen").alias("first_seen"),
+    )
+
+
 def _keyed_pairs(members: DataFrame) -> DataFrame:
     """Name pairs of each key: weight m*k, the key's year span and the pair's first-visible time.
 
@@ -145,43 +158,31 @@ class EdgeState:
     not depend on batch sizes, arrival order or restarts.
     """
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, fold_every: int = 20):
         self.spark = spark
-        self.member_log = f"{out}/members"
-        self.edge_log = f"{out}/edge_contributions"
+        self.members = FoldedLog(spark, f"{out}/members", MEMBER_SCHEMA, _merge_members, fold_every)
+        self.contributions = FoldedLog(
+            spark, f"{out}/edge_contributions", EDGE_DELTA_SCHEMA, _merge_contributions, fold_every
+        )
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         landed, _ = xml.land_chunks(batch)
         mentions = clean_mentions(landed, extra_cols=["exported_at"])
         fresh = _members(mentions).persist(StorageLevel.MEMORY_AND_DISK)
         touched = fresh.select("record_key").distinct()
-        before = read_log(self.spark, self.member_log, MEMBER_SCHEMA, before=batch_id).join(
-            touched, "record_key", "left_semi"
-        )
-        old_state = _merge_members(before)
-        new_state = _merge_members(before.unionByName(fresh))
+        old_state = self.members.read(before=batch_id).join(touched, "record_key", "left_semi")
+        new_state = _merge_members(old_state.unionByName(fresh))
         added = _keyed_pairs(new_state)
         removed = _keyed_pairs(old_state).select(
             "source", "target", (-F.col("weight")).alias("weight"), "start", "end", "first_seen"
         )
-        delta = added.unionByName(removed).groupBy("source", "target").agg(
-            F.sum("weight").alias("weight"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        write_batch(fresh, self.member_log, batch_id)
-        write_batch(delta, self.edge_log, batch_id)
+        delta = _merge_contributions(added.unionByName(removed))
+        self.members.append(fresh, batch_id)
+        self.contributions.append(delta, batch_id)
         fresh.unpersist()
 
     def edges(self) -> DataFrame:
-        log = read_log(self.spark, self.edge_log, EDGE_DELTA_SCHEMA)
-        return log.groupBy("source", "target").agg(
-            F.sum("weight").cast("bigint").alias("weight"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            F.min("first_seen").alias("first_seen"),
-        ).where(F.col("weight") > 0)
+        return self.contributions.read().where(F.col("weight") > 0)
 
 
 class DailyExportCounts:

@@ -113,3 +113,27 @@ def test_daily_counts_equal_batch(spark, feed):
         .select("day", "chunks", F.coalesce("rejects", F.lit(0)), F.coalesce("records", F.lit(0)))
     )
     assert as_multiset(job.result().collect()) == as_multiset(want.collect())
+
+
+def test_folded_state_with_replays(spark, feed):
+    data, files, root = feed
+    batches = [spark.read.parquet(f) for f in files]
+    edges_job = EdgeState(spark, str(root / "folded-edges"), fold_every=2)
+    upsert_job = CatalogueUpsert(spark, read_catalogue(spark, data), str(root / "folded-upsert"), fold_every=2)
+    for i, b in enumerate(batches):
+        edges_job.handle(b, i)
+        upsert_job.handle(b, i)
+    # replay the folding batch and the one after it, as a restart would
+    for i in (2, 3):
+        edges_job.handle(batches[i], i)
+        upsert_job.handle(batches[i], i)
+    landed, _ = xml.land_chunks(read_record_xml(spark, data))
+    g = CreditGraph(landed)
+    want = g.edges.select("source", "target", "weight", "start", "end")
+    got = edges_job.edges().select("source", "target", "weight", "start", "end")
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
+    base = read_catalogue(spark, data)
+    want_catalogue = catalogue.upsert_catalogue(base, landed.select(*xml.LANDED_COLUMNS))
+    assert as_multiset(upsert_job.result().collect()) == as_multiset(want_catalogue.select(*CATALOGUE_COLUMN_NAMES).collect())
+    assert os.path.isdir(str(root / "folded-edges" / "members" / "base" / "upto=2"))
+    g.release()
