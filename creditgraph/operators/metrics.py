@@ -229,3 +229,39 @@ def name_variant_candidates(nodes: DataFrame, mentions_by_name: DataFrame) -> Da
         .join(mentions_by_name, "name", "left")
         .select("name", "folded_key", F.coalesce("mentions", F.lit(0)).cast("bigint").alias("mentions"))
     )
+
+
+def publication_year_activity(mentions: DataFrame) -> DataFrame:
+    """Per publication label and known year: records, mentions, distinct names and first-time names.
+
+    A name is new in (label, year) when that year is its first known year in
+    the whole graph; the first years come from one aggregate per name joined
+    back, so no window spans a name's mentions.
+    """
+    dated = mentions.where(F.col("year").isNotNull())
+    first = dated.groupBy("name").agg(F.min("year").alias("first_year"))
+    per_name = dated.groupBy("label", "year", "name").agg(F.count(F.lit(1)).alias("m"))
+    with_first = per_name.join(first, "name")
+    records = dated.groupBy("label", "year").agg(F.countDistinct("eprintid").alias("records"))
+    names = with_first.groupBy("label", "year").agg(
+        F.sum("m").cast("bigint").alias("mentions"),
+        F.count(F.lit(1)).alias("distinct_names"),
+        F.sum((F.col("first_year") == F.col("year")).cast("long")).alias("new_names"),
+    )
+    return records.join(names, ["label", "year"]).select(
+        "label",
+        F.col("year").cast("int").alias("year"),
+        F.col("records").cast("bigint").alias("records"),
+        "mentions",
+        F.col("distinct_names").cast("bigint").alias("distinct_names"),
+        F.col("new_names").cast("bigint").alias("new_names"),
+    )
+
+
+def name_credit_kinds(mentions: DataFrame) -> DataFrame:
+    """Per node name and credit kind: mentions, the distinct roles (sorted, '' for none) and first year."""
+    return mentions.groupBy("name", "kind").agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.array_sort(F.collect_set(F.coalesce(F.col("role"), F.lit("")))).alias("roles"),
+        F.min("year").cast("int").alias("first_year"),
+    )

@@ -193,3 +193,13 @@ def collaboration_link_prediction(spark: SparkSession, data_dir: str, cutoff: in
     new = reliable_checkpoint(new)
     g.release()
     return learning.predict_links(past, new)
+
+
+def publication_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publication label and year: records, mentions, distinct and first-time names."""
+    return metrics.publication_year_activity(_graph(spark, data_dir).mentions)
+
+
+def name_credit_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node name and credit kind: mentions, roles and first year."""
+    return metrics.name_credit_kinds(_graph(spark, data_dir).mentions)

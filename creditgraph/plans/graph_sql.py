@@ -300,3 +300,25 @@ ae AS (SELECT y.year, count(e.source) AS c FROM years y JOIN edges e ON y.year B
 SELECT CAST(years.year AS INTEGER) AS year, coalesce(an.c, 0) AS active_names, coalesce(ae.c, 0) AS active_edges
 FROM years LEFT JOIN an ON years.year = an.year LEFT JOIN ae ON years.year = ae.year"""
 )
+
+PUBLICATION_YEAR_ACTIVITY_SQL = (
+    clean_mentions_cte()
+    + """,
+dated AS (SELECT * FROM clean_mentions WHERE year IS NOT NULL),
+firsts AS (SELECT name, min(year) AS first_year FROM dated GROUP BY name),
+per_name AS (SELECT label, year, name, count(*) AS m FROM dated GROUP BY label, year, name)
+SELECT p.label, CAST(p.year AS INTEGER) AS year,
+       (SELECT count(DISTINCT d.eprintid) FROM dated d WHERE d.label = p.label AND d.year = p.year) AS records,
+       CAST(sum(p.m) AS BIGINT) AS mentions, count(*) AS distinct_names,
+       CAST(sum(CASE WHEN f.first_year = p.year THEN 1 ELSE 0 END) AS BIGINT) AS new_names
+FROM per_name p JOIN firsts f ON p.name = f.name
+GROUP BY p.label, p.year"""
+)
+
+NAME_CREDIT_KINDS_SQL = (
+    clean_mentions_cte()
+    + """
+SELECT name, kind, count(*) AS mentions, list_sort(list_distinct(list(coalesce(role, '')))) AS roles,
+       min(year) AS first_year
+FROM clean_mentions GROUP BY name, kind"""
+)
