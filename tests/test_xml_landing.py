@@ -92,7 +92,35 @@ def _brute_force(rows):
                 return None if k not in kids else "".join(kids[k].itertext())
 
             arts = None if "artists" not in kids else tuple("".join(i.itertext()) for i in kids["artists"])
-            landed.append((cid, text_of("eprintid"), text_of("date"), text_of("publication"), text_of("kw"), arts))
+
+            def child(el, tag):
+                found = [c for c in el if c.tag.split("}")[-1] == tag]
+                return found[0] if found else None
+
+            def text(el):
+                return None if el is None else "".join(el.itertext())
+
+            def people(tag):
+                if tag not in kids:
+                    return None
+                out = []
+                for item in kids[tag]:
+                    name = child(item, "name")
+                    out.append((
+                        text(child(item, "type")),
+                        None if name is None else (text(child(name, "family")), text(child(name, "given"))),
+                    ))
+                return tuple(out)
+
+            groups = None
+            if "group_contributors" in kids:
+                groups = tuple((text(child(i, "type")), text(child(i, "name"))) for i in kids["group_contributors"])
+            lastmod = text_of("lastmod")
+            landed.append((
+                cid, text_of("eprintid"), text_of("date"), text_of("publication"), text_of("kw"), arts,
+                people("contributors"), people("creators"), groups,
+                None if lastmod is None else lastmod.strip(CONTROLS),
+            ))
     return collections.Counter(landed), reasons
 
 
@@ -107,8 +135,21 @@ def test_landing_matches_element_tree(spark, scale):
     from creditgraph.sources.catalogue import read_record_xml
 
     landed, rejects = xml.land_chunks(read_record_xml(spark, folder))
+    def people(block):
+        if block is None:
+            return None
+        return tuple(
+            (i.type, None if i.name is None else (i.name.family, i.name.given)) for i in block.item
+        )
+
     got = collections.Counter(
-        (r.chunk_id, r.eprintid, r.date, r.publication, r.kw, None if r.artists is None else tuple(r.artists.item))
+        (
+            r.chunk_id, r.eprintid, r.date, r.publication, r.kw,
+            None if r.artists is None else tuple(r.artists.item),
+            people(r.contributors), people(r.creators),
+            None if r.group_contributors is None else tuple((i.type, i.name) for i in r.group_contributors.item),
+            None if r.lastmod is None else r.lastmod.strftime("%Y-%m-%d %H:%M:%S"),
+        )
         for r in landed.collect()
     )
     assert got == want_landed
