@@ -322,3 +322,32 @@ SELECT name, kind, count(*) AS mentions, list_sort(list_distinct(list(coalesce(r
        min(year) AS first_year
 FROM clean_mentions GROUP BY name, kind"""
 )
+
+VALIDATE_CATALOGUE_SQL = f"""
+WITH versions AS (
+  SELECT eprintid, lastmod, count(*) AS copies, any_value(date) AS date,
+         any_value(publication) AS publication, any_value(eprint_status) AS eprint_status
+  FROM catalogue_records GROUP BY eprintid, lastmod
+),
+named AS (
+  SELECT DISTINCT eprintid, lastmod FROM (
+    SELECT eprintid, lastmod, coalesce(c.name.family, '') || ', ' || coalesce(c.name.given, '') AS raw_name
+    FROM (SELECT eprintid, lastmod, unnest(contributors.item) AS c FROM catalogue_records)
+    UNION ALL
+    SELECT eprintid, lastmod, g.name FROM (SELECT eprintid, lastmod, unnest(group_contributors.item) AS g FROM catalogue_records)
+    UNION ALL
+    SELECT eprintid, lastmod, a FROM (SELECT eprintid, lastmod, unnest(artists.item) AS a FROM catalogue_records)
+  ) WHERE {clean_name_sql('raw_name')} <> ''
+),
+flags AS (
+  SELECT v.eprintid, v.lastmod,
+         v.copies > 1 AS duplicated,
+         EXISTS (SELECT 1 FROM versions w WHERE w.eprintid = v.eprintid AND w.lastmod > v.lastmod) AS superseded,
+         ({YEAR_SQL.replace('date', 'v.date')}) IS NULL AS year_unknown,
+         coalesce(regexp_replace(v.publication, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') = '', TRUE) AS no_publication,
+         n.eprintid IS NULL AS no_names,
+         coalesce(v.eprint_status NOT IN ('archive', 'buffer', 'inbox', 'deletion'), TRUE) AS unknown_status
+  FROM versions v LEFT JOIN named n ON v.eprintid = n.eprintid AND v.lastmod = n.lastmod
+)
+SELECT *, NOT (duplicated OR superseded OR year_unknown OR no_publication OR no_names OR unknown_status) AS ok
+FROM flags"""
