@@ -63,10 +63,6 @@ def merge_edges(pairs: DataFrame, distinct_records: bool = False) -> DataFrame:
     )
 
 
-def with_spell(df: DataFrame) -> DataFrame:
-    return df.select("*", *activity_spell(F.col("start"), F.col("end")))
-
-
 def node_lifespans(mentions: DataFrame, year_cols: tuple[str, str] = ("year", "year")) -> DataFrame:
     """One node per cleaned name with its first and last known year, interval and spell.
 

@@ -153,10 +153,6 @@ def group_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return credits.group_role_counts(read_catalogue(spark, data_dir))
 
 
-def edges_and_year(df: DataFrame) -> DataFrame:
-    return df.select("source", "target", F.col("start").alias("year"))
-
-
 def normalised_xml_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised catalogue as XML (root eprints, row eprint) and read it back."""
     from creditgraph.sources import xml

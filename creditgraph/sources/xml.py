@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditgraph.functions.names import trim_controls
-from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, GROUP_ITEM, PERSON_ITEM
+from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, GROUP_ITEM
 
 # One complete <eprint> element (with or without attributes such as a default
 # namespace); `<eprints>` and `<eprintid>` do not match.
