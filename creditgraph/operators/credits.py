@@ -26,6 +26,7 @@ def credit_array(
     role_default: str | None = None,
     people_list: str = "contributors",
     name_fn=None,
+    include_creators: bool = False,
 ) -> Column:
     """All credits of a record as `ARRAY<STRUCT<kind, name, role, family, given>>`.
 
@@ -34,23 +35,27 @@ def credit_array(
     artist texts are taken as they are.  `role_default` replaces a missing
     role of people and groups (artists never have a role).  `name_fn`, when
     given, rewrites every name inside the array, so the rewrite runs exactly
-    once per credit.
+    once per credit.  With `include_creators` the rarely used `creators` list
+    is a fourth list, placed right after the people (kind `creator`).
     """
     fix = name_fn or (lambda c: c)
 
+    def people_of(list_col: str, kind: str) -> Column:
+        return F.transform(
+            _items(list_col),
+            lambda x: F.struct(
+                F.lit(kind).alias("kind"),
+                fix(person_name(x["name"]["family"], x["name"]["given"])).alias("name"),
+                role(x).alias("role"),
+                x["name"]["family"].alias("family"),
+                x["name"]["given"].alias("given"),
+            ),
+        )
+
     def role(item: Column) -> Column:
         return item["type"] if role_default is None else F.coalesce(item["type"], F.lit(role_default))
 
-    people = F.transform(
-        _items(people_list),
-        lambda x: F.struct(
-            F.lit("person").alias("kind"),
-            fix(person_name(x["name"]["family"], x["name"]["given"])).alias("name"),
-            role(x).alias("role"),
-            x["name"]["family"].alias("family"),
-            x["name"]["given"].alias("given"),
-        ),
-    )
+    people = people_of(people_list, "person")
     groups = F.transform(
         _items("group_contributors"),
         lambda x: F.struct(
@@ -71,18 +76,24 @@ def credit_array(
             _null_str().alias("given"),
         ),
     )
+    if include_creators:
+        return F.concat(people, people_of("creators", "creator"), groups, artists)
     return F.concat(people, groups, artists)
 
 
-def combined_credits(records: DataFrame) -> DataFrame:
+def combined_credits(records: DataFrame, include_creators: bool = False) -> DataFrame:
     """Normalise each record to id, date, publication and one combined credit list.
 
     People are `family, given` (missing parts as ''), group names default to
     '', roles default to '' for people and groups and are null for artists.
-    Other scalar fields are dropped and no names are cleaned.
+    Other scalar fields are dropped and no names are cleaned.  Creators join
+    the list after the people only when `include_creators` is set.
     """
     return records.select(
-        "eprintid", "date", "publication", credit_array(role_default="").alias("credits")
+        "eprintid",
+        "date",
+        "publication",
+        credit_array(role_default="", include_creators=include_creators).alias("credits"),
     )
 
 
