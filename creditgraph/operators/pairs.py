@@ -7,8 +7,8 @@ is shaped for skew instead:
    count `m` (map-side partial aggregation).  Records loaded many times, or
    a name credited repeatedly, collapse before any pairing; a pair of names
    credited m and k times stands for m*k pair rows.
-2. Key-level facts (first and last year, number of distinct names) are
-   window aggregates over those (key, name) rows.
+2. Key-level facts (first and last year, number of distinct names) are a
+   second, small aggregate joined back on the key.
 3. The self-join on the key is salted: a key with d distinct names is split
    into ceil(d / split_size) buckets on one side and the other side is
    replicated into every bucket, so one very wide record (or a key that holds
@@ -18,7 +18,7 @@ is shaped for skew instead:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct names of one key handled by one pairing task before the key is split.
@@ -31,26 +31,25 @@ def key_members(mentions: DataFrame, key: str = "record_key") -> DataFrame:
     `first_year`/`last_year` are the name's years within the key;
     `start`/`end` are the key's minimum and maximum known year over all its
     mentions; `n` is its mention count and `d` its number of distinct names.
-    The key-level columns are window aggregates over the (key, name) rows,
-    which are few per key once repeated credits and copies are collapsed.
+    The key-level columns come from a second aggregate over the (key, name)
+    rows, joined back on the key.
     """
     per_name = mentions.groupBy(key, "label", "name").agg(
         F.count(F.lit(1)).alias("m"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-    w = Window.partitionBy(key)
-    return per_name.select(
-        key,
-        "label",
-        "name",
-        "m",
-        "first_year",
-        "last_year",
-        F.count(F.lit(1)).over(w).alias("d"),
-        F.sum("m").over(w).alias("n"),
-        F.min("first_year").over(w).alias("start"),
-        F.max("last_year").over(w).alias("end"),
+    # Key-level facts are a partial aggregate joined back on the key, not a
+    # window: a window keeps a whole key in one task, while this join lets
+    # adaptive execution split a key with very many names.
+    per_key = per_name.groupBy(key).agg(
+        F.count(F.lit(1)).alias("d"),
+        F.sum("m").alias("n"),
+        F.min("first_year").alias("start"),
+        F.max("last_year").alias("end"),
+    )
+    return per_name.join(per_key, key).select(
+        key, "label", "name", "m", "first_year", "last_year", "d", "n", "start", "end"
     )
 
 

@@ -9,7 +9,7 @@ batch is idempotent.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgraph.operators import catalogue, pairs
@@ -125,17 +125,12 @@ def _keyed_pairs(members: DataFrame) -> DataFrame:
     pair's earliest visibility in a key is the later of the two names'
     earliest arrivals there.
     """
-    w = Window.partitionBy("record_key")
-    shaped = members.select(
-        "record_key",
-        "label",
-        "name",
-        "m",
-        "first_seen",
-        F.count(F.lit(1)).over(w).alias("d"),
-        F.min("first_year").over(w).alias("start"),
-        F.max("last_year").over(w).alias("end"),
+    per_key = members.groupBy("record_key").agg(
+        F.count(F.lit(1)).alias("d"),
+        F.min("first_year").alias("start"),
+        F.max("last_year").alias("end"),
     )
+    shaped = members.select("record_key", "label", "name", "m", "first_seen").join(per_key, "record_key")
     found = pairs.name_pairs(shaped, carry=["first_seen"])
     return found.select(
         "source",
