@@ -351,3 +351,33 @@ flags AS (
 )
 SELECT *, NOT (duplicated OR superseded OR year_unknown OR no_publication OR no_names OR unknown_status) AS ok
 FROM flags"""
+
+_NODE_LINE = """CASE WHEN start IS NOT NULL
+  THEN 'node [ id "' || name || '" label "' || name || '" SInterval "<[' || start || ', ' || "end" || ']>" onset '
+       || CAST(start AS DECIMAL(5,1)) || ' start ' || start || ' terminus ' || CAST("end" + 0.9 AS DECIMAL(5,1))
+       || ' end ' || "end" || ' duration ' || CAST("end" - start + 0.9 AS DECIMAL(5,1)) || ' ]'
+  ELSE 'node [ id "' || name || '" label "' || name || '" ]' END"""
+
+_EDGE_LINE = """CASE WHEN start IS NOT NULL
+  THEN 'edge [ source "' || source || '" target "' || target || '" weight ' || weight || ' onset ' || onset
+       || ' start ' || start || ' terminus ' || terminus || ' end ' || "end" || ' duration ' || duration
+       || ' magazines "' || translate(publications, '[]"', '___') || '" ]'
+  ELSE 'edge [ source "' || source || '" target "' || target || '" weight ' || weight
+       || ' magazines "' || translate(publications, '[]"', '___') || '" ]' END"""
+
+GML_NODE_LINES_SQL = edges_cte() + f"\nSELECT name, {_NODE_LINE} AS line FROM nodes"
+
+GML_EDGE_LINES_SQL = edges_cte() + f"\nSELECT source, target, {_EDGE_LINE} AS line FROM edges"
+
+GML_DOCUMENT_SQL = (
+    edges_cte()
+    + f""",
+elements AS (
+  SELECT 0 AS section, '0' AS k1, '' AS k2, 'graph [' AS line
+  UNION ALL SELECT 0, '1', '', 'directed 0'
+  UNION ALL SELECT 1, name, '', {_NODE_LINE} FROM nodes
+  UNION ALL SELECT 2, source, target, {_EDGE_LINE} FROM edges
+  UNION ALL SELECT 3, '0', '', ']'
+)
+SELECT row_number() OVER (ORDER BY section, k1, k2) AS pos, line FROM elements"""
+)
