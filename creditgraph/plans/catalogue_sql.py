@@ -86,3 +86,55 @@ SELECT eprintid, date, publication,
       family := CAST(NULL AS VARCHAR), given := CAST(NULL AS VARCHAR)))
   ) AS credits
 FROM catalogue_records"""
+
+_TOKENS = "list_filter(regexp_split_to_array(lower(coalesce({x}, '')), '[^\\p{{L}}\\p{{N}}]+'), lambda t: t <> '')"
+
+
+def _tokens(x: str) -> str:
+    return _TOKENS.format(x=x)
+
+
+SEARCH_MATCHES_CTE = f"""
+WITH s AS (
+  SELECT search_id, mode,
+         list_distinct(list_filter(flatten(list_transform(string_split(coalesce(terms, ''), '+'),
+                                                          lambda t: {_tokens('t')})), lambda x: x <> '')) AS terms
+  FROM saved_searches
+),
+r AS (
+  SELECT *,
+         coalesce(eprint_status = 'archive' AND metadata_visibility = 'show', FALSE) AS visible,
+         coalesce(full_text_status IN ('public', 'restricted', 'none'), FALSE) AS open,
+         {_tokens("array_to_string(artists.item, ' ')")} AS artist_tokens,
+         {_tokens('kw')} AS kw_tokens,
+         {_tokens("concat_ws(' ', coalesce(title, ''), coalesce(array_to_string(artists.item, ' '), ''), coalesce(kw, ''))")}
+           AS text_tokens
+  FROM catalogue_records
+),
+matches AS (
+  SELECT s.search_id, r.* FROM s JOIN r ON
+    CASE s.mode
+      WHEN 'artists' THEN r.visible AND len(list_intersect(s.terms, r.artist_tokens)) > 0
+      WHEN 'all' THEN r.visible AND r.open
+      WHEN 'keywords' THEN r.visible AND len(list_intersect(s.terms, r.kw_tokens)) > 0
+      WHEN 'xkeywords' THEN len(s.terms) > 0
+                            AND len(list_filter(s.terms, lambda t: NOT list_contains(r.text_tokens, t))) = 0
+      ELSE FALSE END
+)"""
+
+RUN_ALL_SAVED_SEARCHES_SQL = SEARCH_MATCHES_CTE + "\nSELECT search_id, eprintid, lastmod FROM matches"
+
+SAVED_SEARCH_EXPORT_SQL = (
+    SEARCH_MATCHES_CTE
+    + """
+SELECT search_id,
+       row_number() OVER (
+         PARTITION BY search_id
+         ORDER BY date DESC NULLS LAST,
+                  CASE WHEN contributors.item[1] IS NOT NULL
+                       THEN coalesce(contributors.item[1].name.family, '') || ', '
+                            || coalesce(contributors.item[1].name.given, '') END ASC NULLS LAST,
+                  title ASC NULLS LAST, eprintid ASC NULLS LAST, lastmod DESC NULLS LAST) AS pos,
+       eprintid, date, title
+FROM matches"""
+)
