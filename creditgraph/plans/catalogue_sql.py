@@ -138,3 +138,18 @@ SELECT search_id,
        eprintid, date, title
 FROM matches"""
 )
+
+
+def _first_search_selection(mode: str) -> str:
+    """Rows of the earliest saved search in `mode` that has at least one term token."""
+    return (
+        SEARCH_MATCHES_CTE
+        + f""",
+first AS (SELECT min(search_id) AS search_id FROM s WHERE mode = '{mode}' AND len(terms) > 0)
+SELECT eprintid, lastmod, date, title FROM matches WHERE search_id = (SELECT search_id FROM first)"""
+    )
+
+
+SELECT_BY_ARTISTS_SQL = _first_search_selection("artists")
+SELECT_BY_KEYWORDS_SQL = _first_search_selection("keywords")
+SEARCH_ALL_TERMS_SQL = _first_search_selection("xkeywords")
