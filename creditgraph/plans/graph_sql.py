@@ -39,8 +39,24 @@ raw_credits AS (
 )"""
 
 
-def clean_mentions_cte(source: str = "catalogue_records", prefix: str = "WITH") -> str:
-    """The mentions CTE over `source`; `prefix` lets callers put their own CTEs first."""
+def clean_mentions_cte(source: str = "catalogue_records", prefix: str = "WITH", full_titles: bool = False) -> str:
+    """The mentions CTE over `source`; `prefix` lets callers put their own CTEs first.
+
+    With `full_titles` the key is the whole `id|publication` and the label the
+    whole publication.
+    """
+    if full_titles:
+        return (
+            prefix
+            + raw_credits_sql(source)
+            + f""",
+clean_mentions AS (
+  SELECT eprintid, eprintid || '|' || coalesce(publication, '') AS record_key, coalesce(publication, '') AS label,
+         date, {YEAR_SQL} AS year, kind, role, name
+  FROM (SELECT *, {clean_name_sql('raw_name')} AS name FROM raw_credits)
+  WHERE name IS NOT NULL AND name <> ''
+)"""
+        )
     return (
         prefix
         + raw_credits_sql(source)
@@ -126,10 +142,10 @@ FROM nodes n LEFT JOIN ends e ON n.name = e.name GROUP BY n.name"""
 )
 
 
-def edges_cte(source: str = "catalogue_records", prefix: str = "WITH") -> str:
+def edges_cte(source: str = "catalogue_records", prefix: str = "WITH", full_titles: bool = False) -> str:
     """Mentions, pairs and merged `edges` as CTEs over `source`."""
     return (
-        clean_mentions_cte(source, prefix)
+        clean_mentions_cte(source, prefix, full_titles)
         + _PAIRS_CTE
         + f""",
 edges AS (
@@ -381,3 +397,53 @@ elements AS (
 )
 SELECT row_number() OVER (ORDER BY section, k1, k2) AS pos, line FROM elements"""
 )
+
+MERGED_EDGES_FULL_TITLES_SQL = edges_cte(full_titles=True) + "\nSELECT * FROM edges"
+
+CATALOGUE_TO_GRAPH_SQL = (
+    edges_cte()
+    + f"""
+SELECT 'node' AS section, name AS id, name AS label, CAST(NULL AS VARCHAR) AS source, CAST(NULL AS VARCHAR) AS target,
+       CAST(NULL AS BIGINT) AS weight, start, "end",
+       CASE WHEN start IS NOT NULL THEN '<[' || start || ', ' || "end" || ']>' END AS sinterval, {_SPELL},
+       CAST(NULL AS VARCHAR) AS publications
+FROM nodes
+UNION ALL
+SELECT 'edge', NULL, NULL, source, target, weight, start, "end", NULL, onset, terminus, duration, publications
+FROM edges"""
+)
+
+EGO_NETWORK_SQL = (
+    edges_cte()
+    + """,
+center AS (
+  SELECT name FROM (SELECT name, count(*) AS c FROM clean_mentions GROUP BY name) ORDER BY c DESC, name ASC LIMIT 1
+),
+members AS (SELECT other AS name FROM ends WHERE name = (SELECT name FROM center) UNION SELECT name FROM center)
+SELECT * FROM edges WHERE source IN (SELECT name FROM members) AND target IN (SELECT name FROM members)"""
+)
+
+TRIANGLE_COUNTS_SQL = (
+    edges_cte()
+    + """,
+tri AS (
+  SELECT a.source AS x, a.target AS y, b.target AS z
+  FROM edges a JOIN edges b ON a.source = b.source AND a.target < b.target
+  JOIN edges c ON c.source = a.target AND c.target = b.target
+),
+per AS (SELECT x AS name FROM tri UNION ALL SELECT y FROM tri UNION ALL SELECT z FROM tri)
+SELECT n.name, (SELECT count(*) FROM per p WHERE p.name = n.name) AS triangles FROM nodes n"""
+)
+
+LOCAL_CLUSTERING_SQL = (
+    TRIANGLE_COUNTS_SQL.replace(
+        "\nSELECT n.name, (SELECT count(*) FROM per p WHERE p.name = n.name) AS triangles FROM nodes n",
+        """,
+t AS (SELECT name, count(*) AS triangles FROM per GROUP BY name),
+d AS (SELECT name, count(*) AS degree FROM ends GROUP BY name)
+SELECT n.name, coalesce(d.degree, 0) AS degree, coalesce(t.triangles, 0) AS triangles,
+       CASE WHEN coalesce(d.degree, 0) >= 2
+            THEN 2.0 * coalesce(t.triangles, 0) / (d.degree * (d.degree - 1)) ELSE 0.0 END AS coefficient
+FROM nodes n LEFT JOIN d ON n.name = d.name LEFT JOIN t ON n.name = t.name""",
+    )
+)
