@@ -153,3 +153,19 @@ SELECT eprintid, lastmod, date, title FROM matches WHERE search_id = (SELECT sea
 SELECT_BY_ARTISTS_SQL = _first_search_selection("artists")
 SELECT_BY_KEYWORDS_SQL = _first_search_selection("keywords")
 SEARCH_ALL_TERMS_SQL = _first_search_selection("xkeywords")
+
+
+def _search_then_graph_sql() -> str:
+    from creditgraph.plans.graph_sql import CATALOGUE_TO_GRAPH_SQL, edges_cte
+
+    prefix = (
+        SEARCH_MATCHES_CTE
+        + """,
+first AS (SELECT min(search_id) AS search_id FROM s WHERE mode = 'artists' AND len(terms) > 0),
+selected AS (SELECT * FROM matches WHERE search_id = (SELECT search_id FROM first)),"""
+    )
+    graph = CATALOGUE_TO_GRAPH_SQL[len(edges_cte()):]
+    return edges_cte("selected", prefix=prefix) + graph
+
+
+SEARCH_THEN_GRAPH_SQL = _search_then_graph_sql()

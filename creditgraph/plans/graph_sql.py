@@ -447,3 +447,45 @@ SELECT n.name, coalesce(d.degree, 0) AS degree, coalesce(t.triangles, 0) AS tria
 FROM nodes n LEFT JOIN d ON n.name = d.name LEFT JOIN t ON n.name = t.name""",
     )
 )
+
+CONNECTED_COMPONENTS_SQL = (
+    edges_cte(prefix="WITH RECURSIVE")
+    + """,
+reach(a, b) AS (
+  SELECT name, name FROM nodes
+  UNION
+  SELECT r.a, e.other FROM reach r JOIN ends e ON r.b = e.name
+),
+comp AS (SELECT a AS name, min(b) AS component, count(*) AS size FROM reach GROUP BY a)
+SELECT name, component, size FROM comp"""
+)
+
+COMPONENT_SIZE_DISTRIBUTION_SQL = CONNECTED_COMPONENTS_SQL.replace(
+    "\nSELECT name, component, size FROM comp",
+    """
+SELECT c.component, count(*) AS names,
+       coalesce(max(x.edges), 0) AS edges, CAST(coalesce(max(x.weight), 0) AS BIGINT) AS weight
+FROM comp c LEFT JOIN (
+  SELECT cc.component, count(*) AS edges, sum(e.weight) AS weight
+  FROM edges e JOIN comp cc ON e.source = cc.name GROUP BY cc.component
+) x ON x.component = c.component
+GROUP BY c.component""",
+)
+
+SIMILAR_NAME_PAIRS_SQL = (
+    clean_mentions_cte()
+    + """,
+n AS (SELECT DISTINCT name FROM clean_mentions WHERE length(name) >= 3),
+g AS (
+  SELECT DISTINCT name, substring(lower(name), i, 3) AS gram
+  FROM (SELECT name, unnest(range(1, length(name) - 1)) AS i FROM n)
+),
+sz AS (SELECT name, count(*) AS size FROM g GROUP BY name),
+common AS (
+  SELECT a.name AS name_a, b.name AS name_b, count(*) AS inter
+  FROM g a JOIN g b ON a.gram = b.gram AND a.name < b.name GROUP BY a.name, b.name
+)
+SELECT name_a, name_b, inter / (sa.size + sb.size - inter) AS jaccard
+FROM common JOIN sz sa ON sa.name = name_a JOIN sz sb ON sb.name = name_b
+WHERE 5 * inter >= 4 * (sa.size + sb.size - inter)"""
+)
