@@ -58,3 +58,33 @@ def test_upsert_rules(spark):
     assert merged["1"].date == "1979"
     again = ops.upsert_catalogue(base, landed.select("chunk_id", *CATALOGUE_COLUMN_NAMES))
     assert sorted(r.eprintid for r in again.collect()) == ["1", "3"]
+
+
+def test_upsert_job_matches_python_rule(spark):
+    import datetime as _dt
+
+    from helpers import sf_dir
+    from creditgraph.plans import catalogue_jobs
+    from creditgraph.sources import xml
+    from creditgraph.sources.catalogue import read_catalogue, read_record_xml
+
+    data = sf_dir("sf0.01")
+    landed, _ = xml.land_chunks(read_record_xml(spark, data))
+    best = {}
+
+    def offer(row, src, chunk):
+        key = (row.lastmod is not None, row.lastmod or _dt.datetime(1900, 1, 1), src, -1 if chunk is None else chunk)
+        if row.eprintid not in best or key > best[row.eprintid][0]:
+            best[row.eprintid] = (key, row)
+
+    for r in read_catalogue(spark, data).collect():
+        offer(r, 0, None)
+    for r in landed.collect():
+        offer(r, 1, r.chunk_id)
+    want = {
+        (eid, r.lastmod, r.date, r.eprint_status, r.title)
+        for eid, (_, r) in best.items()
+        if r.eprint_status != "deletion"
+    }
+    got = {(r.eprintid, r.lastmod, r.date, r.eprint_status, r.title) for r in catalogue_jobs.upsert_catalogue(spark, data).collect()}
+    assert got == want
