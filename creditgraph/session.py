@@ -9,6 +9,10 @@ Job outputs that a caller does not place explicitly go under
 
 from __future__ import annotations
 
+import re
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: adaptive execution (coalescing, skew-join
@@ -34,16 +38,20 @@ def build_session(master: str | None = None, app_name: str = "creditgraph", **co
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; raises when none is configured."""
+    """The shared folder named by `spark.checkpoint.dir`.
+
+    Without that setting a local session gets a temporary folder; on a cluster, whose machines
+    would not see it, this raises.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for checkpoints"
-        )
+        if not re.match(r"local(\[|$)", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set: configure a shared folder for checkpoints")
+        configured = tempfile.mkdtemp(prefix="creditgraph-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -54,6 +62,22 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def fresh_folder(spark: SparkSession, name: str) -> str:
+    """A folder that no other run uses, on the storage that the whole cluster shares."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as Parquet on shared storage and read it back.
+
+    Later steps read files instead of repeating the work, also after executors are lost, and
+    nothing stays cached that a later job could take for its own input.
+    """
+    path = fresh_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs write when the caller gives no explicit location."""
     explicit = spark.conf.get("spark.creditgraph.output.dir", None)
