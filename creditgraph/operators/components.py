@@ -2,35 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditgraph.session import staged
 
 
+def first_neighbours(edges: DataFrame, turn: int) -> DataFrame:
+    """`node` and `root`: where each node moves, over two steps if its first neighbour moves as well."""
+
+    def rank(end: str) -> Column:
+        return F.struct((F.xxhash64(end, F.lit(turn)) if turn % 2 else F.lit(0)).alias("order"), F.col(end).alias("name"))
+
+    first = edges.groupBy("a").agg(F.min(rank("b")).alias("best"))
+    moves = first.select(F.col("a").alias("node"), F.least(F.col("best"), rank("a"))["name"].alias("root"))
+    further = moves.select(F.col("node").alias("root"), F.col("root").alias("last")).where("root <> last")
+    return moves.join(further, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+
+
 def component_roots(edges: DataFrame) -> DataFrame:
     """`node` and `root` for every node of `edges` (columns `a`, `b`); a component has one root.
 
-    In each round every node moves to its first neighbour and the edges follow, so the graph
-    shrinks until no edge is left.  "First" is by value in odd rounds, which ends stars at once,
-    and by a hash in even ones, which also halves long chains.  A hub costs no more than its
+    In each turn every node moves to its first neighbour and the edges follow, so the graph
+    shrinks until no edge is left.  "First" is by value at the start, which ends stars at once,
+    and by a hash every other time, which also halves long chains.  A hub costs no more than its
     edges, since only minimums are gathered by node.
     """
     ends = edges.where("a <> b").select("a", "b")
-    rest, moves, round_ = staged(ends.union(ends.select("b", "a")).distinct(), "edges"), [], 1
+    rest, moves = staged(ends.union(ends.select("b", "a")).distinct(), "edges"), []
     while not rest.isEmpty():
-        order = [F.col("b")] if round_ % 2 else [F.xxhash64("b", F.lit(round_)), F.col("b")]
-        own = [F.col("a")] if round_ % 2 else [F.xxhash64("a", F.lit(round_)), F.col("a")]
-        first = F.least(F.min(F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])),
-                        F.struct(*[c.alias(f"k{i}") for i, c in enumerate(own)]))
-        moved = rest.groupBy("a").agg(first.alias("first")).select(F.col("a").alias("node"), F.col(f"first.k{len(own) - 1}").alias("root"))
-        moves.append(staged(moved, "moves"))
+        moves.append(staged(first_neighbours(rest, len(moves)), "moves"))
         to = moves[-1]
-        half = rest.join(to, rest["a"] == to["node"]).select(F.col("root").alias("a"), "b").distinct()
-        rest = staged(
-            half.join(to, half["b"] == to["node"]).select("a", F.col("root").alias("b")).where("a <> b").distinct(), "edges"
-        )
-        round_ += 1
+        half = rest.join(to, rest["a"] == to["node"]).select(F.col("root").alias("a"), "b").where("a <> b").distinct()
+        moved = half.join(to, half["b"] == to["node"]).select("a", F.col("root").alias("b"))
+        rest = staged(moved.where("a <> b").distinct(), "edges")
     if not moves:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = moves.pop()
