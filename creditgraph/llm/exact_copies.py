@@ -75,14 +75,17 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of `docs` that stay, with their columns: one for each distinct text."""
-    found = exact_copies(docs, id_col, text_col).where("kept").select(
-        F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("kept_sha256"), "copies"
+    found = exact_copies(docs, id_col, text_col).where("kept")
+    found = found.select(F.col(id_col).alias("kept_id"), F.col("text_sha256").alias("sha256"), "copies")
+    rows = docs.select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("row"),
+        docs[id_col].alias("id"),
+        F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256).alias("sha256"),
     )
-    same_text = F.sha2(F.coalesce(docs[text_col], F.lit("")).cast("binary"), 256) == F.col("kept_sha256")
-    joined = docs.join(found.hint("shuffle_hash"), docs[id_col].eqNullSafe(F.col("kept_id")) & same_text)
-    columns = [docs[c] for c in docs.columns]
-    once = joined.where("copies = 1").select(*columns)
-    return once.unionByName(joined.where("copies > 1").select(*columns).dropDuplicates([id_col, text_col]))
+    same = rows["id"].eqNullSafe(found["kept_id"]) & (rows["sha256"] == found["sha256"])
+    stay = rows.join(found.hint("shuffle_hash"), same).select("row", "id", rows["sha256"], "copies")
+    repeated = stay.where("copies > 1").dropDuplicates(["id", "sha256"])
+    return stay.where("copies = 1").union(repeated).select("row.*")
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

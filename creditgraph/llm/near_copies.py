@@ -3,8 +3,8 @@
 Links are found by T-occurrence search.  A document that is similar enough to a set of n shingles has at
 least T of them, so in the inverted index of a block it stands on T of the n lists.  DivideSkip puts the
 longest lists aside, merges the short ones with a heap and looks up the few candidates
-that this leaves in the long ones by binary search.  Documents that are already linked, through others, are not
-compared again, so a group of near copies costs about as much as it has members.
+that this leaves in the long ones by binary search.  Documents that a link has already reached are not
+sought again, so a group of near copies costs about as much as it has members.
 
 Blocks come from keys that two linked documents share with near certainty (see BANDS).  What the keys
 connect is searched together, in one block or, beyond BLOCK_SHINGLES, in all pairs of its blocks.
@@ -83,27 +83,11 @@ def meeting_keys(found: np.ndarray) -> np.ndarray:
     return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-class Groups:
-    """Which of n things are connected."""
-
-    def __init__(self, n: int):
-        self.above = np.arange(n)
-
-    def root(self, i: int) -> int:
-        while self.above[i] != i:
-            self.above[i] = i = self.above[self.above[i]]
-        return int(i)
-
-    def roots(self) -> np.ndarray:
-        while not np.array_equal(up := self.above[self.above], self.above):
-            self.above = up
-        return self.above
-
-
 def linking_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sets that connect all that similar pairs connect, none of them twice.
+    """Pairs of similar sets that connect all that similar pairs connect, as a forest.
 
-    With `sides`, only pairs whose sides differ are looked for.
+    Every set searches once, among those that nothing has led to yet; what it finds searches next.
+    With `sides`, only pairs whose sides differ count.
     """
     sizes = np.array([len(s) for s in sets])
     tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -111,42 +95,45 @@ def linking_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> It
     tokens, owners = tokens[order], owners[order]
     starts = np.flatnonzero(np.r_[True, tokens[1:] != tokens[:-1]])
     distinct, stops = tokens[starts], np.r_[starts[1:], len(tokens)]
-    groups = Groups(len(sets))
-    for me, own in enumerate(sets):
+    new = np.ones(len(sets), bool)
+
+    def similar(me: int) -> np.ndarray:
+        own = sets[me]
         lists = np.searchsorted(distinct, own)
         a, b = starts[lists], stops[lists]
         needed = -(-THRESHOLD * len(own) // 100)  # members of `own` that any similar set has
         ranked = np.argsort(b - a, kind="stable")
-        aside = needed - 1  # a similar set is on one of the other, short lists at least
-        short, long = ranked[: len(own) - aside], ranked[len(own) - aside :]
-        several = [owners[a[i] : b[i]].tolist() for i in short if b[i] - a[i] > 1]
-        if not several:
-            continue
-        counts = [(other, sum(1 for _ in same)) for other, same in groupby(heapq.merge(*several)) if other != me]
+        short, long = np.split(ranked, [len(own) - needed + 1])  # a similar set is on one of the short lists at least
+        several = [open_.tolist() for i in short if b[i] - a[i] > 1 and len(open_ := (x := owners[a[i] : b[i]])[new[x]])]
+        counts = [(other, sum(1 for _ in same)) for other, same in groupby(heapq.merge(*several))]
         if not counts:
-            continue
+            return np.zeros(0, int)
         found, hits = np.array(counts).T
-        roots = groups.roots()
-        open_ = roots[found] != roots[me]
-        if sides is not None:
-            open_ &= sides[found] != sides[me]
-        found, hits = found[open_], hits[open_]
         overlap = -(-THRESHOLD * (len(own) + sizes[found]) // (100 + THRESHOLD))
-        enough = np.minimum(len(own), sizes[found]) >= overlap
-        found, hits, overlap = found[enough], hits[enough], overlap[enough]
+        able = np.minimum(len(own), sizes[found]) >= overlap
+        if sides is not None:
+            able &= sides[found] != sides[me]
         for k, i in enumerate(long):
-            if not len(found):
-                break
+            if k % 16 == 0:  # drop those that the remaining lists can't bring to the needed overlap
+                able &= hits + (len(long) - k) >= overlap
+                found, hits, overlap = found[able], hits[able], overlap[able]
+                able = np.ones(len(found), bool)
+                if not len(found):
+                    return found
             holders = owners[a[i] : b[i]]
             hits = hits + (holders[np.minimum(np.searchsorted(holders, found), len(holders) - 1)] == found)
-            if k % 16 == 15:  # drop those that the remaining lists can't bring to the needed overlap
-                able = hits + (len(long) - 1 - k) >= overlap
-                found, hits, overlap = found[able], hits[able], overlap[able]
-        for other in found[hits >= overlap]:
-            x, y = groups.root(me), groups.root(int(other))
-            if x != y:
-                groups.above[max(x, y)] = min(x, y)
-                yield me, int(other)
+        return found[able & (hits >= overlap)]
+
+    for first in range(len(sets)):
+        waiting = [first] if new[first] else []
+        new[first] = False
+        while waiting:
+            me = waiting.pop()
+            found = similar(me)
+            new[found] = False
+            for other in found.tolist():
+                waiting.append(other)
+                yield me, other
 
 
 def word_hashes() -> WordHashes:
@@ -228,7 +215,7 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The rows of `docs` that stay: of each group of linked documents, the one with the smallest id."""
     found = near_copies(docs, id_col, text_col).where(~F.col(id_col).eqNullSafe(F.col("component_id")))
     dropped = found.select(F.col(id_col).alias("dropped")).distinct()
-    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == F.col("dropped"), "left_anti")
+    return docs.join(dropped.hint("shuffle_hash"), docs[id_col] == dropped["dropped"], "left_anti")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ RULES = {
 }
 KEEP_FROM = 0.5
 #: A rule votes good on at least this share of good documents, which fixes what "good" means, and at most that.
-RIGHT = (0.99, 0.999)
+RIGHT = (0.998, 0.9999)
 ROUNDS = 200
 
 

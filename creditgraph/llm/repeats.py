@@ -286,7 +286,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Every byte goes that a string of LENGTH bytes covers which also starts anywhere else, in the same text or
     another; nothing stays of such a passage.  Strings are judged on the texts as given.  A null
-    text counts as empty.  Equal rows are repeats of each other.  An empty table gives none.
+    text counts as empty.  Equal rows are repeats of each other.  Rows without an id stay whole and
+    count nowhere.  An empty table gives none.
     The kept bytes need not be valid UTF-8 where a passage ends inside a character.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
