@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Characters U+0000-U+0020 at either end of a string: spaces, tabs, line breaks
 # and other control characters.  Spark's trim() only removes spaces.
-_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # Characters that are replaced by '_' in node names and GML strings.
 UNSAFE_CHARS = '[]"'
 
@@ -42,6 +42,6 @@ def clean_name(raw: Column) -> Column:
     """
     s = trim_controls(raw)
     s = trim_controls(F.regexp_replace(s, r"^, ", ""))
-    s = trim_controls(F.regexp_replace(s, r",\s+, ", ", "))
-    s = trim_controls(F.regexp_replace(s, r",$", ""))
+    s = trim_controls(F.regexp_replace(s, r"(?U),\s+, ", ", "))
+    s = trim_controls(F.regexp_replace(s, r",\z", ""))
     return sanitize(s)

@@ -27,7 +27,6 @@ def _materialised(g: CreditGraph) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges checkpointed, for jobs that read them many times."""
     nodes = reliable_checkpoint(g.nodes.select("name", "start", "end"))
     edges = reliable_checkpoint(g.edges)
-    g.release()
     return nodes, edges
 
 
@@ -191,7 +190,6 @@ def collaboration_link_prediction(spark: SparkSession, data_dir: str, cutoff: in
     past, new = learning.split_graph(g.name_pairs, cutoff)
     past = reliable_checkpoint(past)
     new = reliable_checkpoint(new)
-    g.release()
     return learning.predict_links(past, new)
 
 

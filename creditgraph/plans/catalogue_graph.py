@@ -65,7 +65,6 @@ def merged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_output_dir(spark, 'merged_edges')}/edges"
     g = catalogue_graph(spark, data_dir)
     g.edges.write.mode("overwrite").parquet(path)
-    g.release()
     return spark.read.parquet(path)
 
 
@@ -90,7 +89,6 @@ def catalogue_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_output_dir(spark, "catalogue_to_graph")
     g.nodes.write.mode("overwrite").parquet(f"{out}/nodes")
     g.edges.write.mode("overwrite").parquet(f"{out}/edges")
-    g.release()
     from creditgraph.operators.graph import graph_elements
 
     return graph_elements(spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/edges"))
@@ -111,7 +109,6 @@ def gml_document(spark: SparkSession, data_dir: str) -> DataFrame:
     g = catalogue_graph(spark, data_dir)
     doc = gml.gml_document(g.nodes, g.edges)
     gml.write_gml(doc, f"{job_output_dir(spark, 'gml_document')}/graph.gml")
-    g.release()
     return doc
 
 
@@ -120,7 +117,6 @@ def edge_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_output_dir(spark, 'edge_list_export')}/edges.tsv"
     g = catalogue_graph(spark, data_dir)
     write_edge_list(g.edges, path)
-    g.release()
     return read_edge_list(spark, path)
 
 

@@ -190,7 +190,6 @@ def search_then_graph(
     out = job_output_dir(spark, "search_then_graph")
     g.nodes.write.mode("overwrite").parquet(f"{out}/nodes")
     g.edges.write.mode("overwrite").parquet(f"{out}/edges")
-    g.release()
     nodes, edges = spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/edges")
     gml.write_gml(gml.gml_document(nodes, edges), f"{out}/graph.gml")
     write_edge_list(edges, f"{out}/edges.tsv")

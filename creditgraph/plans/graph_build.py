@@ -2,20 +2,20 @@
 
 `CreditGraph` wires the operators together and exposes every intermediate
 table, so a job that needs several outputs (nodes and edges, GML and edge
-list) builds each shared stage once.  The per-key members table is persisted
-because both sides of the pairing self-join and the node aggregate read it;
-`release()` drops it when a job is done.
+list) builds each shared stage once.  The per-key members table is staged on
+shared storage because both sides of the pairing self-join and the node
+aggregate read it.  Nothing is cached, so a later job never sees old input.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from creditgraph.functions.keys import KEY_WIDTH
 from creditgraph.operators import graph, mentions, pairs
+from creditgraph.session import staged
 
 
 @dataclass
@@ -35,23 +35,14 @@ class CreditGraph:
         return self._get("mentions", lambda: mentions.clean_mentions(self.records, self.key_width))
 
     def keep_mentions(self) -> "CreditGraph":
-        """Persist mentions too, for jobs that count or reuse them beside the graph."""
-        self._cache["mentions"] = self.mentions.persist(StorageLevel.MEMORY_AND_DISK)
+        """Stage mentions too, for jobs that count or reuse them beside the graph."""
+        self._cache["mentions"] = staged(self.mentions, "mentions")
         return self
 
     @property
     def members(self) -> DataFrame:
-        """Per (key, name) rows, persisted: both sides of the pairing self-join read them."""
-        return self._get(
-            "members",
-            lambda: pairs.key_members(self.mentions).persist(StorageLevel.MEMORY_AND_DISK),
-        )
-
-    def release(self) -> None:
-        """Drop every persisted stage of this graph."""
-        for df in self._cache.values():
-            if df.storageLevel != StorageLevel.NONE:
-                df.unpersist()
+        """Per (key, name) rows, staged: both sides of the pairing self-join read them."""
+        return self._get("members", lambda: staged(pairs.key_members(self.mentions), "members"))
 
     @property
     def name_pairs(self) -> DataFrame:

@@ -27,7 +27,7 @@ from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, GROUP_ITEM
 # One complete <eprint> element (with or without attributes such as a default
 # namespace); `<eprints>` and `<eprintid>` do not match.
 ELEMENT_PATTERN = r"(?s)<eprint[\s>].*?</eprint>"
-LASTMOD_FORMAT = "yyyy-MM-dd HH:mm:ss"
+LASTMOD_FORMAT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 _PARSED_PERSON = "STRUCT<type: STRING, name: STRUCT<family: STRING, given: STRING>>"
 # What is read from one element; every field is text so nothing can fail to convert.
@@ -169,9 +169,10 @@ def landed_record(parsed: Column) -> list[Column]:
     A missing list block is null; a present block without items is an empty
     list.  lastmod is read as `YYYY-MM-DD HH:MM:SS` (null when it is not).
     """
-    lastmod = F.try_to_timestamp(trim_controls(parsed["lastmod"]), F.lit(LASTMOD_FORMAT))
+    lastmod = trim_controls(parsed["lastmod"])
     out = {name: parsed[name] for name in CATALOGUE_COLUMN_NAMES}
-    out["lastmod"] = lastmod.cast("timestamp_ntz")
+    # read without a zone, or a clock change in the session's zone would shift it
+    out["lastmod"] = F.when(lastmod.rlike(LASTMOD_FORMAT), lastmod.try_cast("timestamp_ntz"))
     out["contributors"] = _person_list(parsed["contributors"])
     out["creators"] = _person_list(parsed["creators"])
     out["group_contributors"] = _plain_list(parsed["group_contributors"])

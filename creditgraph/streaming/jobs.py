@@ -235,7 +235,8 @@ class DailyExportCounts:
         counts = self.spark.read.schema("day DATE, chunks BIGINT, rejects BIGINT").parquet(self.counts)
         firsts = read_log(self.spark, self.firsts, "day DATE, eprintid STRING")
         per_day = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("records"))
-        return counts.join(per_day, "day", "left").select(
+        per_day = per_day.withColumnRenamed("day", "found_day")
+        return counts.join(per_day, F.col("day").eqNullSafe(F.col("found_day")), "left").select(
             "day", "chunks", F.coalesce("rejects", F.lit(0)).cast("bigint").alias("rejects"),
             F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         )

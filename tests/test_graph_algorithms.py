@@ -21,7 +21,6 @@ def graph(spark):
     nodes = reliable_checkpoint(g.nodes)
     edges = reliable_checkpoint(g.edges)
     pair_rows = g.cooccurrence_pairs.count()
-    g.release()
     names = [r.name for r in nodes.collect()]
     wedges = [(r.source, r.target, r.weight) for r in edges.collect()]
     adj = collections.defaultdict(set)
@@ -201,4 +200,13 @@ def test_sketches(spark, graph):
         hi = len(values) - 1 - values[::-1].index(qs[q])
         target = q * len(values)
         assert lo - 0.001 * len(values) - 1 <= target <= hi + 1 + 0.001 * len(values)
-    g.release()
+
+
+def test_linked_pairs_and_dense_groups_are_communities(spark):
+    groups = ["abcd", "efgh"]
+    links = [(x, y, 5) for g in groups for x, y in itertools.combinations(g, 2)] + [("d", "e", 1), ("y", "z", 1)]
+    nodes = spark.createDataFrame([(n,) for n in "abcdefghyz"] + [("alone",)], "name string")
+    edges = spark.createDataFrame(links, "source string, target string, weight long")
+    found = {r.name: r.community for r in algorithms.label_propagation(nodes, edges).collect()}
+    assert [len({found[n] for n in g}) for g in (*groups, "yz")] == [1, 1, 1]
+    assert len(set(found.values())) == 4

@@ -126,4 +126,3 @@ def test_graph_matches_plain_python(spark, rows):
         n = sum(counts.values())
         law += (n * n - sum(c * c for c in counts.values())) // 2
     assert sum(w for w, *_ in got_edges.values()) == law
-    g.release()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import as_multiset, sf_dir
 from creditgraph.operators import catalogue
+from creditgraph.plans import streaming_jobs
 from creditgraph.plans.graph_build import CreditGraph
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, read_catalogue, read_record_xml
@@ -79,7 +80,6 @@ def test_edge_state_equals_merged_edges(spark, feed):
         .agg(F.min(F.greatest("a.t", "b.t")).alias("first_seen"))
     )
     assert as_multiset(got.select("source", "target", "first_seen").collect()) == as_multiset(seen.collect())
-    g.release()
 
 
 def test_catalogue_upsert_stream_equals_batch(spark, feed):
@@ -136,4 +136,29 @@ def test_folded_state_with_replays(spark, feed):
     want_catalogue = catalogue.upsert_catalogue(base, landed.select(*xml.LANDED_COLUMNS))
     assert as_multiset(upsert_job.result().collect()) == as_multiset(want_catalogue.select(*CATALOGUE_COLUMN_NAMES).collect())
     assert os.path.isdir(str(root / "folded-edges" / "members" / "base" / "upto=2"))
-    g.release()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "stream_land_exports",
+        "streaming_catalogue_upsert",
+        "streaming_edge_weights",
+        "streaming_first_seen_edges",
+        "streaming_export_counts_by_day",
+    ],
+)
+def test_jobs_read_a_folder_of_exports_and_resume(spark, scratch_dir, job):
+    data_dir = sf_dir("sf0.001")
+    source = spark.read.parquet(f"{data_dir}/record_xml.parquet")
+    spark.read.parquet(f"{data_dir}/catalogue_records.parquet").write.parquet(f"{scratch_dir}/in/catalogue_records.parquet")
+    table = f"{scratch_dir}/in/record_xml.parquet"
+    run = getattr(streaming_jobs, job)
+    source.where("chunk_id % 2 = 0").repartition(2).write.parquet(table)
+    first = run(spark, f"{scratch_dir}/in", f"{scratch_dir}/run").count()
+    source.where("chunk_id % 2 = 1").repartition(2).write.mode("append").parquet(table)
+    resumed = run(spark, f"{scratch_dir}/in", f"{scratch_dir}/run")
+    at_once = run(spark, f"{scratch_dir}/in")
+    assert first > 0 and resumed.count() == at_once.count()
+    if job != "streaming_first_seen_edges":
+        assert resumed.exceptAll(at_once).isEmpty()
