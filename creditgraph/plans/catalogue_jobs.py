@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from creditgraph.operators.graph import graph_elements
 from creditgraph.operators.ordering import ordered_positions
 from creditgraph.plans.graph_build import CreditGraph
 from creditgraph.plans.xml_jobs import land_exports
-from creditgraph.session import job_output_dir, reliable_checkpoint
+from creditgraph.session import job_output_dir, reliable_checkpoint, staged
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import (
     CATALOGUE_COLUMN_NAMES,
@@ -123,27 +125,20 @@ def run_all_saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.expand_copies(matches).select("search_id", "eprintid", "lastmod")
 
 
-def saved_search_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each saved search's ordered export, written as one XML export per output file."""
+def saved_search_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Each saved search's ordered export, written with whole records to its output file under `out`.
+
+    Without `out`, every run writes to a new folder of the job's output folder.
+    """
+    out = out or f"{job_output_dir(spark, 'saved_search_export')}/{uuid.uuid4().hex}"
     records = read_catalogue(spark, data_dir)
     searches = read_saved_searches(spark, data_dir)
     matches = selection.expand_copies(selection.saved_search_matches(records, searches))
-    rows = records.select(
-        "eprintid", "lastmod", "date", "title", selection.first_contributor().alias("first_contributor")
-    ).dropDuplicates(["eprintid", "lastmod"])
+    versions = staged(records.dropDuplicates(["eprintid", "lastmod"]), "versions")
+    rows = versions.select("eprintid", "lastmod", "date", "title", selection.first_contributor().alias("first_contributor"))
     selected = matches.join(rows, ["eprintid", "lastmod"])
-    numbered = ordered_positions(selected, selection.catalogue_order_keys(), group_cols=["search_id"])
-    numbered = reliable_checkpoint(numbered)
-    exports = numbered.join(searches.select("search_id", "output_file"), "search_id")
-    (
-        exports.select("output_file", "pos", "eprintid", "date", "title")
-        .sortWithinPartitions("output_file", "pos")
-        .write.mode("overwrite")
-        .partitionBy("output_file")
-        .option("rootTag", "eprints")
-        .option("rowTag", "eprint")
-        .xml(f"{job_output_dir(spark, 'saved_search_export')}/exports")
-    )
+    numbered = staged(ordered_positions(selected, selection.catalogue_order_keys(), group_cols=["search_id"]), "numbered")
+    xml.write_search_exports(searches, numbered, versions, out)
     return numbered.select("search_id", "pos", "eprintid", "date", "title")
 
 
@@ -194,7 +189,3 @@ def search_then_graph(
     gml.write_gml(gml.gml_document(nodes, edges), f"{out}/graph.gml")
     write_edge_list(edges, f"{out}/edges.tsv")
     return graph_elements(nodes, edges)
-
-
-def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return xml.landed_records(read_record_xml(spark, data_dir))

@@ -18,7 +18,9 @@ partition and loses every record after a malformed one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgraph.functions.names import trim_controls
@@ -27,6 +29,8 @@ from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, GROUP_ITEM
 # One complete <eprint> element (with or without attributes such as a default
 # namespace); `<eprints>` and `<eprintid>` do not match.
 ELEMENT_PATTERN = r"(?s)<eprint[\s>].*?</eprint>"
+# What surrounds the elements of an export file.
+ROOT_PATTERN = r"<\?xml[^>]*\?>|</?eprints(\s[^>]*)?>"
 LASTMOD_FORMAT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 _PARSED_PERSON = "STRUCT<type: STRING, name: STRUCT<family: STRING, given: STRING>>"
@@ -41,6 +45,8 @@ ELEMENT_SCHEMA = (
     f"creators STRUCT<item: ARRAY<{_PARSED_PERSON}>>, "
     "_corrupt_record STRING"
 )
+# `xs_any` takes the texts of all child elements, in document order.
+NAME_PARTS_SCHEMA = "contributors STRUCT<item: ARRAY<STRUCT<name: STRUCT<xs_any: ARRAY<STRING>>>>>"
 PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
@@ -124,11 +130,11 @@ def xml_field_extract(chunks: DataFrame) -> DataFrame:
 def xml_contributor_names(chunks: DataFrame) -> DataFrame:
     """One row per `contributors/item/name` of each well-formed element.
 
-    `name_text` joins the name's child texts (family, then given) with `, `,
-    or is '' when the name has no child element.
+    `name_text` joins the texts of all the name's child elements, whatever their tags, in
+    document order with `, `; it is '' when the name has no child element.
     """
     scanned = xml_record_scan(chunks).where("well_formed")
-    items = parse_element(F.col("eprint_xml"))["contributors"]["item"]
+    items = F.from_xml(F.col("eprint_xml"), NAME_PARTS_SCHEMA, PARSE_OPTIONS)["contributors"]["item"]
     exploded = scanned.select(
         "chunk_id", "element_no", F.posexplode(F.filter(items, lambda x: x["name"].isNotNull())).alias("i", "it")
     )
@@ -136,8 +142,79 @@ def xml_contributor_names(chunks: DataFrame) -> DataFrame:
         "chunk_id",
         "element_no",
         (F.col("i") + 1).cast("int").alias("position"),
-        F.concat_ws(", ", F.col("it.name.family"), F.col("it.name.given")).alias("name_text"),
+        F.concat_ws(", ", F.col("it.name.xs_any")).alias("name_text"),
+    )
+
+
+def read_export_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Chunks, one for each `<eprint>` element, from the catalogue's XML export files.
+
+    Files are cut at `</eprint>` while they are read, so a large one is shared among tasks.  A new
+    `<eprint>` also starts a chunk, so a record that was cut off doesn't spoil the next.  The root
+    element and the XML declaration belong to no chunk.  A record cut off by the end of its file,
+    between two fields, can't be told from a complete one and keeps the fields it has.
+    """
+    cut = spark.read.option("lineSep", "</eprint>").text(path)
+    pieces = F.split(F.regexp_replace("value", ROOT_PATTERN, ""), r"(?=<eprint[\s>])")
+    # only the last piece reached the closing tag at which the text was cut
+    closed = F.transform(pieces, lambda p, i: F.when(i == F.size(pieces) - 1, F.concat(p, F.lit("</eprint>"))).otherwise(p))
+    chunks = cut.select(
+        F.col("_metadata.file_path").alias("export_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
+        F.explode(closed).alias("xml"),
+    ).where(~trim_controls(F.col("xml")).isin("", "</eprint>"))
+    return chunks.select(
+        F.monotonically_increasing_id().alias("chunk_id"),
+        "export_file",
+        F.lit(None).cast("bigint").alias("search_id"),
+        "exported_at",
+        "xml",
+    )
+
+
+def export_element(record: Column) -> Column:
+    """A catalogue record (a struct of its columns) as the text of one `<eprint>` element."""
+    return F.to_xml(record, {"rowTag": "eprint", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+
+
+def write_search_exports(searches: DataFrame, numbered: DataFrame, versions: DataFrame, out: str) -> None:
+    """Write each search's records in order, as one XML document, to its `output_file` under `out`.
+
+    `numbered` holds search_id, pos and the eprintid and lastmod of a row of `versions`.  A search that
+    selects nothing gives a document without records.  Each document is a folder of text parts, so
+    that a large one is written by many tasks; read in name order they form the document.  Searches
+    that share an output file follow one another in it.  `..` and a leading `/` in file names are left
+    out, so nothing is written outside `out`.  Raises FileExistsError rather than replace a document.
+    """
+    spark = searches.sparkSession
+    named = F.regexp_replace("output_file", r"(^|/)[./]+", "$1")
+    file = F.coalesce(F.when(named != "", named), F.concat(F.lit("search-"), "search_id", F.lit(".xml")))
+    files = searches.dropDuplicates(["search_id"]).select("search_id", file.alias("file"))
+    first, last = (
+        F.struct(F.lit(pos).cast("bigint").alias("pos"), F.lit(text).alias("value"))
+        for pos, text in ((0, '<?xml version="1.0" encoding="UTF-8"?>\n<eprints>'), (2**63 - 1, "</eprints>"))
+    )
+    record = F.struct(*CATALOGUE_COLUMN_NAMES)
+    elements = versions.select("eprintid", "lastmod", export_element(record).alias("value"))
+    records = numbered.select("search_id", "pos", "eprintid", "lastmod").join(elements, ["eprintid", "lastmod"])
+    lines = files.select("*", F.inline(F.array(first, last))).unionByName(
+        records.join(files, "search_id").select("search_id", "file", "pos", "value")
     )
+    order = ["file", "search_id", "pos"]
+    ranged = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.select("file", "value").write.partitionBy("file").text(f"{out}/_parts")
+
+    # Spark names the folders file=<escaped name>; only their names pass through here
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    parts = path(f"{out}/_parts")
+    fs = parts.getFileSystem(spark._jsc.hadoopConfiguration())
+    for folder in fs.listStatus(parts):
+        if folder.isDirectory():
+            target = path(f"{out}/{unquote(folder.getPath().getName().removeprefix('file='))}")
+            if fs.exists(target):
+                raise FileExistsError(target.toString())
+            fs.mkdirs(target.getParent())
+            fs.rename(folder.getPath(), target)
 
 
 def _person_list(block: Column) -> Column:
