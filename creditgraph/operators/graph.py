@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from creditgraph.functions.names import sanitize
 from creditgraph.functions.temporal import activity_spell, interval_text
+from creditgraph.operators.pairs import repeated
 
 EDGE_COLUMNS = [
     "source",
@@ -88,16 +89,16 @@ def distinct_activity(mentions: DataFrame) -> DataFrame:
 def per_record_edges(pairs: DataFrame) -> DataFrame:
     """The unmerged multigraph: one edge per mention pair, labelled by its record key."""
     year = F.col("start")
-    expanded = pairs.select(
+    edges = pairs.select(
         "source",
         "target",
         sanitize(F.col("record_key")).alias("edge_label"),
         F.col("label").alias("magazine"),
         year.alias("year"),
-        F.explode(F.sequence(F.lit(1), F.col("pair_rows").cast("int"))).alias("_i"),
-    ).drop("_i")
+        "pair_rows",
+    )
     year = F.col("year")
-    return expanded.select(
+    return repeated(edges, "pair_rows").select(
         "source",
         "target",
         "edge_label",

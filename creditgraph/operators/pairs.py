@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 # Distinct names of one key handled by one pairing task before the key is split.
 DEFAULT_SPLIT_SIZE = 256
+REPEAT_BLOCK = 10_000
 
 
 def key_members(mentions: DataFrame, key: str = "record_key") -> DataFrame:
@@ -101,17 +102,20 @@ def name_pairs(
     )
 
 
+def repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column `times` says (1 or more), without that column.
+
+    It takes two steps, so that no row ever holds an array with a place for each of its copies.
+    """
+    blocks = F.ceil(F.col(times) / REPEAT_BLOCK)
+    block = rows.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1)).alias("_block"))
+    left = F.least(F.lit(REPEAT_BLOCK), F.col(times) - F.col("_block") * REPEAT_BLOCK).cast("int")
+    return block.select("*", F.explode(F.array_repeat(F.lit(0), left)).alias("_copy")).drop(times, "_block", "_copy")
+
+
 def cooccurrence_pairs(pairs: DataFrame, key: str = "record_key") -> DataFrame:
     """Expand distinct name pairs into one row per pair of mentions (m*k rows)."""
-    return pairs.select(
-        key,
-        "label",
-        "source",
-        "target",
-        "start",
-        "end",
-        F.explode(F.sequence(F.lit(1), F.col("pair_rows").cast("int"))).alias("_i"),
-    ).drop("_i")
+    return repeated(pairs.select(key, "label", "source", "target", "start", "end", "pair_rows"), "pair_rows")
 
 
 def record_members(members: DataFrame, key: str = "record_key") -> DataFrame:
@@ -135,5 +139,5 @@ def record_pair_load(members: DataFrame, key: str = "record_key") -> DataFrame:
     return members.groupBy(key).agg(
         F.sum("m").alias("mentions"),
         F.count(F.lit(1)).alias("distinct_names"),
-        ((F.sum("m") * F.sum("m") - F.sum(F.col("m") * F.col("m"))) / 2).cast("bigint").alias("pairs"),
+        F.expr("(sum(m) * sum(m) - sum(m * m)) div 2").alias("pairs"),
     )

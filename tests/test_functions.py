@@ -15,6 +15,7 @@ from creditgraph.functions import (
     tokens,
     year_of,
 )
+from creditgraph.operators.pairs import repeated
 
 
 def one(spark, column, value, dtype="string"):
@@ -82,3 +83,14 @@ def test_tokens_and_terms(spark):
     assert one(spark, search_terms, " LIGHT+video++light+") == ["light", "video"]
     assert one(spark, search_terms, "") == []
     assert one(spark, search_terms, None) == []
+
+
+def test_commas_beside_unusual_white_space(spark):
+    names = [("Ann,\u0085",), ("Ann,\u00a0, Li",), ("Ann,",)]
+    got = spark.createDataFrame(names, "raw STRING").select(clean_name(F.col("raw"))).collect()
+    assert [r[0] for r in got] == ["Ann,\u0085", "Ann, Li", "Ann"]
+
+
+def test_rows_repeat_beyond_one_block(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 10_000), ("c", 25_001)], "k STRING, n BIGINT")
+    assert {r["k"]: r["count"] for r in repeated(rows, "n").groupBy("k").count().collect()} == {"a": 1, "b": 10_000, "c": 25_001}
