@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from creditgraph.operators import algorithms, metrics, sketches
 from creditgraph.operators.mentions import clean_mentions
-from creditgraph.plans.graph_build import CreditGraph
-from creditgraph.session import reliable_checkpoint
+from creditgraph.plans.graph_build import CreditGraph, NumberedGraph
+from creditgraph.session import reliable_checkpoint, staged
 from creditgraph.sources.catalogue import read_catalogue
 
 DEFAULT_WINDOW = (1980, 1989)
@@ -23,11 +23,8 @@ def _graph(spark: SparkSession, data_dir: str) -> CreditGraph:
     return CreditGraph(read_catalogue(spark, data_dir))
 
 
-def _materialised(g: CreditGraph) -> tuple[DataFrame, DataFrame]:
-    """Nodes and edges checkpointed, for jobs that read them many times."""
-    nodes = reliable_checkpoint(g.nodes.select("name", "start", "end"))
-    edges = reliable_checkpoint(g.edges)
-    return nodes, edges
+def _numbered(spark: SparkSession, data_dir: str) -> NumberedGraph:
+    return NumberedGraph(_graph(spark, data_dir))
 
 
 def most_credited_name(g: CreditGraph) -> str | None:
@@ -100,46 +97,47 @@ def name_variant_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    return algorithms.connected_components(nodes, edges)
+    g = _numbered(spark, data_dir)
+    return g.named(algorithms.connected_components(g.nodes, g.edges), "name", "component")
 
 
 def component_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    comps = reliable_checkpoint(algorithms.connected_components(nodes, edges))
-    return algorithms.component_summary(comps, edges)
+    g = _numbered(spark, data_dir)
+    found = staged(algorithms.connected_components(g.nodes, g.edges), "components")
+    return g.named(algorithms.component_summary(found, g.edges), "component")
 
 
 def pagerank_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    return algorithms.pagerank(nodes, edges)
+    g = _numbered(spark, data_dir)
+    return g.named(algorithms.pagerank(g.nodes, g.edges), "name")
 
 
 def shortest_hops_from_name(spark: SparkSession, data_dir: str, start_name: str | None = None) -> DataFrame:
-    g = _graph(spark, data_dir)
-    start_name = start_name if start_name is not None else most_credited_name(g)
-    nodes, edges = _materialised(g)
-    return algorithms.hops_from(nodes, edges, start_name or "")
+    graph = _graph(spark, data_dir)
+    start_name = start_name if start_name is not None else most_credited_name(graph)
+    g = NumberedGraph(graph)
+    return g.named(algorithms.hops_from(g.nodes, g.edges, g.number(start_name)), "name")
 
 
 def label_propagation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    return algorithms.label_propagation(nodes, edges)
+    g = _numbered(spark, data_dir)
+    return g.named(algorithms.label_propagation(g.nodes, g.edges), "name", "community")
 
 
 def k_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    return algorithms.core_numbers(nodes, edges)
+    g = _numbered(spark, data_dir)
+    return g.named(algorithms.core_numbers(g.nodes, g.edges), "name")
 
 
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    return algorithms.triangle_counts(nodes, edges)
+    g = _numbered(spark, data_dir)
+    return g.named(algorithms.triangle_counts(g.nodes, g.edges), "name")
 
 
 def local_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    nodes, edges = _materialised(_graph(spark, data_dir))
-    return algorithms.local_clustering(metrics.node_degrees(nodes, edges), algorithms.triangle_counts(nodes, edges))
+    g = _numbered(spark, data_dir)
+    triangles = algorithms.triangle_counts(g.nodes, g.edges)
+    return g.named(algorithms.local_clustering(metrics.node_degrees(g.nodes, g.edges), triangles), "name")
 
 
 def approx_distinct_names_per_publication(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +163,7 @@ def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_name_pairs_minhash(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Node-name pairs with trigram Jaccard similarity of at least 0.8 (exact prefix filtering)."""
+    """Node-name pairs with trigram Jaccard similarity of at least 0.8, found by MinHash bands."""
     return sketches.similar_name_pairs(_graph(spark, data_dir).nodes.select("name"))
 
 

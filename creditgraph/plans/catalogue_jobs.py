@@ -11,15 +11,16 @@ from creditgraph.operators import catalogue, selection
 from creditgraph.operators.graph import graph_elements
 from creditgraph.operators.ordering import ordered_positions
 from creditgraph.plans.graph_build import CreditGraph
-from creditgraph.plans.xml_jobs import land_exports
 from creditgraph.session import job_output_dir, reliable_checkpoint, staged
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import (
-    CATALOGUE_COLUMN_NAMES,
+    CATALOGUE_SCHEMA,
     read_catalogue,
     read_record_xml,
     read_saved_searches,
 )
+from creditgraph.streaming.exports import write_batch
+from creditgraph.streaming.jobs import CatalogueUpsert
 
 
 def dedupe_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,18 +48,19 @@ def current_snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return CreditGraph(catalogue.live_catalogue(read_catalogue(spark, data_dir))).edges
 
 
-def upsert_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge newly exported versions into the catalogue; the merged table replaces the old one.
+def upsert_catalogue(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Merge newly exported versions into the catalogue, which keeps each record's latest one.
 
-    The merged result is written as a new table under the job folder (rejected
-    chunks beside it), so re-running with the same inputs rewrites the same
-    rows.
+    Given a `run_dir`, the exports merged there before still count, deletions included: exports
+    merged one after the other give what all at once would, and repeating one changes nothing.  Without
+    it the job starts afresh.  The merged table and the rejected chunks are written for each run.
     """
-    out = job_output_dir(spark, "upsert_catalogue")
-    landed, _ = land_exports(spark, read_record_xml(spark, data_dir), out)
-    merged = catalogue.upsert_catalogue(read_catalogue(spark, data_dir), landed)
-    merged.write.mode("overwrite").parquet(f"{out}/catalogue")
-    return spark.read.parquet(f"{out}/catalogue").select(*CATALOGUE_COLUMN_NAMES)
+    out = run_dir or f"{job_output_dir(spark, 'upsert_catalogue')}/run-{uuid.uuid4().hex}"
+    job = CatalogueUpsert(spark, read_catalogue(spark, data_dir), out)
+    batch = job.winners.next_batch()
+    job.handle(read_record_xml(spark, data_dir), batch)
+    write_batch(job.result(), f"{out}/catalogue", batch)
+    return spark.read.schema(CATALOGUE_SCHEMA).parquet(f"{out}/catalogue/batch_id={batch}")
 
 
 def _first_search(spark: SparkSession, data_dir: str, mode: str) -> str | None:

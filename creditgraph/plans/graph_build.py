@@ -12,9 +12,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditgraph.functions.keys import KEY_WIDTH
 from creditgraph.operators import graph, mentions, pairs
+from creditgraph.operators.ordering import ordered_positions
 from creditgraph.session import staged
 
 
@@ -81,3 +83,32 @@ class CreditGraph:
     @property
     def elements(self) -> DataFrame:
         return graph.graph_elements(self.nodes, self.edges)
+
+
+class NumberedGraph:
+    """Nodes and edges with each name replaced by its place in binary name order.
+
+    Loops over the graph then shuffle and compare numbers, and the smallest number still stands for
+    the smallest name.  `named` puts the names back into a result.
+    """
+
+    def __init__(self, g: CreditGraph):
+        placed = ordered_positions(g.nodes.select("name"), [F.col("name").asc()])
+        self.names = staged(placed.select("name", F.col("pos").alias("id")), "names")
+        self.nodes = self.names.select(F.col("id").alias("name"))
+        edges = g.edges.select("source", "target", "weight")
+        for end in ("source", "target"):
+            numbers = self.names.select(F.col("name").alias(end), "id")
+            edges = edges.join(numbers, end).drop(end).withColumnRenamed("id", end)
+        self.edges = staged(edges.select("source", "target", "weight"), "edges")
+
+    def number(self, name: str | None) -> int | None:
+        row = self.names.where(F.col("name") == F.lit(name)).first()
+        return row["id"] if row else None
+
+    def named(self, result: DataFrame, *columns: str) -> DataFrame:
+        order = result.columns
+        for column in columns:
+            texts = self.names.select(F.col("id").alias(column), F.col("name").alias("_text"))
+            result = result.join(texts, column).drop(column).withColumnRenamed("_text", column)
+        return result.select(*order)

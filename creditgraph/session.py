@@ -89,39 +89,3 @@ def output_root(spark: SparkSession) -> str:
 def job_output_dir(spark: SparkSession, job: str) -> str:
     """The folder of `job` under the output root; each run overwrites what is there."""
     return f"{output_root(spark)}/{job}"
-
-
-class RoundState:
-    """State of an iterative job: persisted each round, checkpointed every few rounds.
-
-    Persisting keeps a round cheap; a reliable checkpoint every `every`
-    rounds bounds the lineage, so a lost executor replays at most that many
-    rounds.  A round's state is released two rounds later, once the state
-    built from it has been materialised by the caller's action.
-    """
-
-    def __init__(self, every: int = 5):
-        self.every = every
-        self.rounds = 0
-        self._kept: list[DataFrame] = []
-
-    def advance(self, state: DataFrame) -> DataFrame:
-        from pyspark import StorageLevel
-
-        self.rounds += 1
-        if self.rounds % self.every == 0:
-            new = reliable_checkpoint(state)
-        else:
-            new = state.persist(StorageLevel.MEMORY_AND_DISK)
-        self._kept.append(new)
-        while len(self._kept) > 2:
-            old = self._kept.pop(0)
-            if old.storageLevel.useMemory or old.storageLevel.useDisk:
-                old.unpersist()
-        return new
-
-    def close(self) -> None:
-        for df in self._kept:
-            if df.storageLevel.useMemory or df.storageLevel.useDisk:
-                df.unpersist()
-        self._kept = []

@@ -145,6 +145,11 @@ class FoldedLog:
             return self.fold(base.unionByName(batches.drop("batch_id")))
         return self.fold(batches.drop("batch_id"))
 
+    def next_batch(self) -> int:
+        """The batch id after the last one written."""
+        written = [d for d in _list_dirs(self.spark, f"{self.root}/batches") if d.startswith("batch_id=")]
+        return 1 + max((int(d.split("=", 1)[1]) for d in written), default=-1)
+
     def append(self, df: DataFrame, batch_id: int) -> None:
         write_batch(df, f"{self.root}/batches", batch_id)
         if batch_id > 0 and batch_id % self.every == 0:

@@ -88,3 +88,20 @@ def test_upsert_job_matches_python_rule(spark):
     }
     got = {(r.eprintid, r.lastmod, r.date, r.eprint_status, r.title) for r in catalogue_jobs.upsert_catalogue(spark, data).collect()}
     assert got == want
+
+
+def test_exports_merged_one_after_the_other_add_up(spark, scratch_dir):
+    from helpers import as_multiset, sf_dir
+    from creditgraph.plans import catalogue_jobs
+
+    source = spark.read.parquet(f"{sf_dir('sf0.001')}/record_xml.parquet")
+    base = spark.read.parquet(f"{sf_dir('sf0.001')}/catalogue_records.parquet")
+    for name, rows in {"late": "chunk_id % 2 = 1", "early": "chunk_id % 2 = 0", "all": "true"}.items():
+        source.where(rows).write.parquet(f"{scratch_dir}/{name}/record_xml.parquet")
+        base.write.parquet(f"{scratch_dir}/{name}/catalogue_records.parquet")
+    at_once = as_multiset(catalogue_jobs.upsert_catalogue(spark, f"{scratch_dir}/all").collect())
+    run = f"{scratch_dir}/run"
+    first = as_multiset(catalogue_jobs.upsert_catalogue(spark, f"{scratch_dir}/late", run).collect())
+    assert first != at_once
+    for _ in range(2):  # merging an export again changes nothing
+        assert as_multiset(catalogue_jobs.upsert_catalogue(spark, f"{scratch_dir}/early", run).collect()) == at_once
