@@ -2,9 +2,9 @@
 
 Links are found by T-occurrence search.  A document that is similar enough to a set of n shingles has at
 least T of them, so in the inverted index of a block it stands on T of the n lists.  DivideSkip puts the
-longest lists aside, merges the short ones with a heap and looks up the few candidates
-that this leaves in the long ones by binary search.  Documents that a link has already reached are not
-sought again, so a group of near copies costs about as much as it has members.
+longest lists aside, merges the short ones by sorting and looks up the few candidates
+that this leaves in the long ones by binary search.  Every distinct set searches all others, so a group
+of near copies costs the square of its members; its links are counted where they are found, never stored.
 
 Blocks come from keys that two linked documents share with near certainty (see BANDS).  What the keys
 connect is searched together, in one block or, beyond BLOCK_SHINGLES, in all pairs of its blocks.
@@ -13,9 +13,7 @@ connect is searched together, in one block or, beyond BLOCK_SHINGLES, in all pai
 from __future__ import annotations
 
 import hashlib
-import heapq
 from collections.abc import Callable, Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -83,11 +81,11 @@ def meeting_keys(found: np.ndarray) -> np.ndarray:
     return mixed(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def linking_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> Iterator[tuple[int, int]]:
-    """Pairs of similar sets that connect all that similar pairs connect, as a forest.
+def similar_sets(sets: list[np.ndarray], sides: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For every set: its place, the places of all sets similar to it, and those of them first reached from it.
 
-    Every set searches once, among those that nothing has led to yet; what it finds searches next.
-    With `sides`, only pairs whose sides differ count.
+    What is reached from a set searches next, so the pairs of a set and what it reached are a forest that
+    connects all that similar pairs connect.  With `sides`, only pairs whose sides differ count.
     """
     sizes = np.array([len(s) for s in sets])
     tokens, owners = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
@@ -104,13 +102,12 @@ def linking_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> It
         needed = -(-THRESHOLD * len(own) // 100)  # members of `own` that any similar set has
         ranked = np.argsort(b - a, kind="stable")
         short, long = np.split(ranked, [len(own) - needed + 1])  # a similar set is on one of the short lists at least
-        several = [open_.tolist() for i in short if b[i] - a[i] > 1 and len(open_ := (x := owners[a[i] : b[i]])[new[x]])]
-        counts = [(other, sum(1 for _ in same)) for other, same in groupby(heapq.merge(*several))]
-        if not counts:
+        several = [owners[a[i] : b[i]] for i in short if b[i] - a[i] > 1]
+        if not several:
             return np.zeros(0, int)
-        found, hits = np.array(counts).T
+        found, hits = np.unique(np.concatenate(several), return_counts=True)
         overlap = -(-THRESHOLD * (len(own) + sizes[found]) // (100 + THRESHOLD))
-        able = np.minimum(len(own), sizes[found]) >= overlap
+        able = (found != me) & (np.minimum(len(own), sizes[found]) >= overlap)
         if sides is not None:
             able &= sides[found] != sides[me]
         for k, i in enumerate(long):
@@ -130,10 +127,10 @@ def linking_pairs(sets: list[np.ndarray], sides: np.ndarray | None = None) -> It
         while waiting:
             me = waiting.pop()
             found = similar(me)
-            new[found] = False
-            for other in found.tolist():
-                waiting.append(other)
-                yield me, other
+            reached = found[new[found]]
+            new[reached] = False
+            waiting.extend(reached.tolist())
+            yield me, found, reached
 
 
 def word_hashes() -> WordHashes:
@@ -161,30 +158,40 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def block_search() -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Rows with `b` connect `a` and `b`; those without give the number of documents that `a` is linked with."""
+
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         words, found = word_hashes(), {}
-        for node, text, block in zip(rows["node"], rows["text"], rows["block"]):
+        for node, text, block, copies in zip(rows["node"], rows["text"], rows["block"], rows["copies"]):
             own = shingles(text, words)
             if set_digest(own) == node:  # else another text under the same id
-                found[bytes(node)] = own, block
-        names, sets = list(found), [s for s, _ in found.values()]
-        sides = np.array([b for _, b in found.values()])
-        pairs = linking_pairs(sets, sides if rows["i"].iloc[0] != rows["j"].iloc[0] else None) if sets else ()
-        return pd.DataFrame([(names[x], names[y]) for x, y in pairs], columns=["a", "b"])
+                found[bytes(node)] = own, block, copies
+        names, sets = list(found), [s for s, _, _ in found.values()]
+        sides, copies = np.array([b for _, b, _ in found.values()]), np.array([c for _, _, c in found.values()])
+        links = []
+        for me, others, reached in similar_sets(sets, sides if rows["i"].iloc[0] != rows["j"].iloc[0] else None) if sets else ():
+            if len(others):
+                links.append((names[me], None, int(copies[others].sum())))
+                links.extend((names[me], names[other], 0) for other in reached)
+        return pd.DataFrame(links, columns=["a", "b", "n"])
 
     return search
 
 
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: its id, `n_shingles` and `component_id`, the smallest id that links lead to.
+    """Per row: its id, `n_shingles`, `component_id`, the smallest id that links lead to, and `n_links`.
 
-    Two documents are linked when 100 * shared shingles >= 80 * all their shingles.  A null text or one
-    without words has no shingles and is linked with nothing, so its component is its own id.
+    Two documents are linked when 100 * shared shingles >= 80 * all their shingles; `n_links` is the number
+    of other rows that a row is linked with itself.  A null text or one without words has no shingles
+    and is linked with nothing, so its component is its own id.
     Rows with equal ids each give a row; an empty table gives none; other columns are ignored.
     """
     signed = staged(signatures(docs, id_col, text_col), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("id").alias("holder"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
+        F.min("id").alias("holder"),
+        F.count(F.lit(1)).alias("copies"),
+        F.first("n_shingles").alias("size"),
+        F.first("keys").alias("keys"),
     )
     nodes = staged(nodes, "shingle-sets")
     keys = nodes.select("node", F.explode("keys").alias("key"))
@@ -199,15 +206,23 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         lambda x: F.struct(F.least("block", x).alias("i"), F.greatest("block", x).alias("j")),
     )
     texts = docs.select(docs[id_col].alias("holder"), docs[text_col].alias("text"))
-    sought = texts.join(placed.hint("shuffle_hash"), "holder").select("root", "node", "text", "block", F.inline(others))
-    links = staged(sought.groupBy("root", "i", "j").applyInPandas(block_search(), "a binary, b binary"), "links")
+    sought = texts.join(placed.hint("shuffle_hash"), "holder").select("root", "node", "text", "block", "copies", F.inline(others))
+    links = staged(sought.groupBy("root", "i", "j").applyInPandas(block_search(), "a binary, b binary, n long"), "links")
+    counted = links.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
 
-    linked = component_roots(links).join(nodes.select("node", "holder"), "node")
+    linked = component_roots(links.where("b is not null")).join(nodes.select("node", "holder"), "node")
     smallest = linked.groupBy("root").agg(F.min("holder").alias("component_id"))
     components = linked.join(smallest, "root").select("node", "component_id")
-    alone = nodes.join(components, "node", "left").select("node", F.coalesce("component_id", "holder").alias("component_id"))
+    alone = nodes.join(components, "node", "left").join(counted, "node", "left").select(
+        "node",
+        F.coalesce("component_id", "holder").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links"),
+    )
     return signed.drop("keys").join(alone, "node", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
+        F.col("id").alias(id_col),
+        "n_shingles",
+        F.coalesce("component_id", "id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 

@@ -162,7 +162,8 @@ def linked_components(texts: list[tuple]) -> dict:
             for b, y in sets.items():
                 if x and y and 100 * len(x & y) >= 80 * len(x | y) and component[b] is not None:
                     component[a] = min(component[a] if component[a] is not None else component[b], component[b])
-    return {k: (k[0], len(sets[k]), c) for k, c in component.items()}
+    linked = lambda x: sum(100 * len(x & sets[k]) >= 80 * len(x | sets[k]) for k in texts) - 1 if x else 0
+    return {k: (k[0], len(sets[k]), c, linked(sets[k])) for k, c in component.items()}
 
 
 def test_near_copies_match_all_pairs(docs, rows, empty):
@@ -182,6 +183,7 @@ def test_large_group_is_searched_in_blocks(spark, monkeypatch):
     found = near_copies.near_copies(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     expected = linked_components(texts)
     same_rows(found, [expected[t] for t in texts])
+    assert sum(r.n_links for r in found) > 10 * len(texts)  # far more links than connecting the group takes
 
 
 def test_exact_copies_keep_the_largest_id(docs, rows, empty):
