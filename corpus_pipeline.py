@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditgraph.llm.corpus import read_documents, tokenizer_path
 from creditgraph.llm.exact_copies import without_copies
-from creditgraph.llm.language import UNKNOWN, fit, language_column
+from creditgraph.llm.language import UNKNOWN, fit, has_letter, language_column
 from creditgraph.llm.mixing import mix_sources
 from creditgraph.llm.near_copies import without_near_copies
 from creditgraph.llm.packing import pack_documents
@@ -20,8 +20,14 @@ from creditgraph.session import staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts without a letter go."""
+    """Documents whose text has a letter.
+
+    Of the classifier's verdicts only `und`, no letter, rejects a document; any language stays, whatever its
+    score.  Without labelled texts there is nothing to learn from, and the letters alone decide.
+    """
     labels, matrix = fit(docs, "text", "lang")
+    if not labels:
+        return docs.where(F.udf(has_letter, "boolean")("text"))
     return docs.where(language_column(spark, labels, matrix)(F.col("text"))["lang_pred"] != UNKNOWN)
 
 

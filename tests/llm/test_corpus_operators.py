@@ -10,7 +10,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from creditgraph.llm import (
     exact_copies,
     language,
@@ -294,6 +296,12 @@ def test_language_is_told_on_texts_not_learned_from(spark, docs, empty):
     assert labels == [] and {r.lang_pred for r in language.predict_language(docs, labels, matrix).collect()} == {"und"}
 
 
+def test_texts_with_letters_stay_without_any_label(spark, docs, rows):
+    for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.known_language(spark, table, "")
+        same_rows([(r.doc_id, r.text) for r in kept.collect()], [r[:2] for r in rows if language.has_letter(r[1])])
+
+
 def test_long_texts_give_the_same_ngrams_in_pieces(monkeypatch):
     text = invented(8, 300)
     whole = np.sort(np.concatenate(list(language.hashed_ngrams(text))))
