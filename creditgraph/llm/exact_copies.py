@@ -1,8 +1,8 @@
-"""Exact deduplication by a tree-merge of sorted digest runs.
+"""Exact deduplication by merging runs of digests in a tree.
 
 Documents are dealt into runs.  Each run is reduced to one row for each distinct text: its digest, the
 id that would stay and the number of rows.  In every round FAN_IN neighbouring runs exchange
-their rows by digest and are merged in sorted order, until one run is left.  The results then go
+their rows by digest and are merged by aggregation, until one run is left.  The results then go
 back down the same tree, so no join or group ever sees more than FAN_IN rows of a text, or one
 run's, even if a third of all documents are copies of one another.
 """
@@ -21,7 +21,7 @@ TEXT_KEY = ["digest", "n_bytes", "second_hash"]
 
 
 def merged_runs(rows: DataFrame) -> DataFrame:
-    """One row for each run and text from sorted partial ones."""
+    """One row for each run and text from partial ones."""
     together = rows.repartition("run", "digest").sortWithinPartitions("run", "digest")
     return together.groupBy("run", *TEXT_KEY).agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
 
