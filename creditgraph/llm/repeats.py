@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgraph.llm.corpus import read_documents
+from creditgraph.llm.corpus import join_counted, read_documents
 from creditgraph.session import staged
 
 LENGTH = 400
@@ -245,13 +245,15 @@ def repeated_starts(rows: DataFrame, id_type: str) -> DataFrame:
     kinds = f"id {id_type}, version long"
     table = anchor_table(rows, kinds)
     grams = table.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
-    shared = staged(table.join(grams.where("n > 1").selectExpr("gram", "a <> b as open"), "gram"), "shared-anchors")
+    grams = staged(grams.where("n > 1").selectExpr("gram", "n", "a <> b as open"), "shared-grams")
+    total = table.count()
+    shared = staged(join_counted(table, grams, ["gram"], "n", total).drop("n"), "shared-anchors")
     contexts = shared.groupBy("gram", "context").agg(
         F.count(F.lit(1)).alias("times"), F.first("open").alias("open"), F.min(F.struct("id", "version", "first", "last")).alias("one")
     )
     contexts = staged(contexts, "contexts")
-    again = contexts.where("times > 1").select("gram", "context")
-    settled = shared.join(again, ["gram", "context"]).select("id", "version", "first", "last")
+    again = contexts.where("times > 1").select("gram", "context", "times")
+    settled = join_counted(shared, again, ["gram", "context"], "times", total).select("id", "version", "first", "last")
 
     wanted = contexts.where("open").select("one.*", "times").groupBy("id", "version").agg(
         F.collect_list(F.struct("first", "last", "times")).alias("wanted")
@@ -321,6 +323,11 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of every document without passages of 400 bytes that occur more than once."""
+    """What remains of every document without passages of 400 bytes that occur more than once.
+
+    `kept_text` is the text that remains; half a character at the edge of a passage becomes U+FFFD there.
+    """
     found = without_repeats(read_documents(spark, data_dir))
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    digest = F.sha2("kept", 256)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", digest.alias("kept_sha256"), text.alias("kept_text"))
