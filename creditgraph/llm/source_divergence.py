@@ -25,14 +25,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from creditgraph.llm.corpus import read_documents
-from creditgraph.llm.transducer import Transducer
+from creditgraph.llm.transducer import Transducer, Vocabulary
 from creditgraph.session import staged
 
 #: Runs of ASCII letters and of bytes beyond ASCII, so of all characters beyond it.
 WORD = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 MIN_DOCS = 10
 TOP_TERMS = 10
-SHARD_BYTES = 32 << 20  # of kept terms in one transducer; more take a further pass over the texts
+SHARD_BYTES = 32 << 20  # of kept terms in one transducer
+PASS_BYTES = 128 << 20  # of transducers that a task holds; more take a further pass over the texts
+BUILT = {"first": pa.binary(), "n": pa.int64(), "bytes": pa.int64(), "parts": pa.list_(pa.binary())}
 BLOCK_CELLS = 1 << 18  # terms times sources compared at once
 HELD_TERMS = 500_000  # counts that a task gathers before it passes them on
 SCALE = 1_000_000_000
@@ -84,8 +86,8 @@ def kept_terms(docs: DataFrame, min_docs: int) -> DataFrame:
     return staged(total.where(F.col("docs") >= min_docs).select("lang", "key"), "kept-terms")
 
 
-def transducers(kept: DataFrame) -> Iterator[tuple[int, Transducer]]:
-    """The vocabulary as transducers, each with the number of terms before it, one at a time."""
+def vocabularies(kept: DataFrame) -> Iterator[Vocabulary]:
+    """The kept terms as transducers, as many at a time as a task can hold."""
     size = kept.agg(F.sum(F.octet_length("key"))).first()[0] or 0
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,64 +104,86 @@ def transducers(kept: DataFrame) -> Iterator[tuple[int, Transducer]]:
         t = Transducer.of(keys())
         if n:
             parts = [t.keys.tobytes(), t.targets.tobytes(), t.skips.tobytes(), t.final.tobytes()]
-            columns = [pa.array([first], pa.binary()), pa.array([n], pa.int64()), pa.array([parts], pa.list_(pa.binary()))]
-            yield pa.RecordBatch.from_arrays(columns, ["first", "n", "parts"])
+            row = {"first": first, "n": n, "bytes": sum(map(len, parts)), "parts": parts}
+            yield pa.RecordBatch.from_pylist([row], pa.schema(BUILT))
 
     ranges = kept.select("key").repartitionByRange(1 + size // SHARD_BYTES, "key").sortWithinPartitions("key")
-    built = staged(ranges.mapInArrow(build, "first binary, n long, parts array<binary>"), "transducers")
-    before = 0
-    for row in built.orderBy("first").toLocalIterator():
-        kinds = (np.int64, np.int32, np.int64, bool)
-        yield before, Transducer(*(np.frombuffer(part, kind) for part, kind in zip(row.parts, kinds)))
-        before += row.n
-
-
-def term_counts(docs: DataFrame, before: int, vocabulary: Transducer) -> DataFrame:
-    """`lang`, `source`, `ordinal`, `term` and `n`, how often each term of the vocabulary occurs in a group."""
+    built = staged(ranges.mapInArrow(build, "first binary, n long, bytes long, parts array<binary>"), "transducers")
+    heads = sorted(built.select("first", "n", "bytes").collect())
+    before, held = 0, 0
+    starts, passes = {}, defaultdict(list)
+    for first, n, size in heads:
+        starts[first] = before
+        passes[held // PASS_BYTES].append(first)
+        before, held = before + n, held + size
+    kinds = (np.int64, np.int32, np.int64, bool)
+    for firsts in passes.values():
+        rows = built.where(F.col("first").between(F.lit(firsts[0]), F.lit(firsts[-1]))).select("first", "parts").collect()
+        yield Vocabulary(
+            [
+                (bytes(first), starts[first], Transducer(*(np.frombuffer(part, kind) for part, kind in zip(parts, kinds))))
+                for first, parts in sorted(rows)
+            ]
+        )
+
+
+def term_counts(docs: DataFrame, kept: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, DataFrame]:
+    """How often each term of the vocabulary occurs in a group (`lang`, `source`, `ordinal`, `n`), and the
+    terms themselves (`ordinal`, `term`)."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        held: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+        size = 0
 
         def flushed() -> Iterator[pa.RecordBatch]:
-            for (lang, source), terms in held.items():
-                found = list(terms)
-                ordinals = shared.value.ordinals([term_key(lang, term) for term in found])
-                at = np.flatnonzero(ordinals >= 0)
-                columns = [
-                    pa.array([lang] * len(at), pa.string()),
-                    pa.array([source] * len(at), pa.string()),
-                    pa.array(ordinals[at] + before),
-                    pa.array([found[i].decode() for i in at], pa.string()),
-                    pa.array([terms[found[i]] for i in at], pa.int64()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "ordinal", "term", "n"])
+            for lang, sources in held.items():
+                terms = sorted(set().union(*sources.values()))
+                ordinals = shared.value.ordinals([term_key(lang, term) for term in terms])
+                known = {term: ordinal for term, ordinal in zip(terms, ordinals.tolist()) if ordinal >= 0}
+                for source, counts in sources.items():
+                    found = [(known[term], n) for term, n in counts.items() if term in known]
+                    columns = [
+                        pa.array([lang] * len(found), pa.string()),
+                        pa.array([source] * len(found), pa.string()),
+                        *(pa.array(x, pa.int64()) for x in (zip(*found) if found else ([], []))),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "ordinal", "n"])
             held.clear()
 
         for batch in batches:
             for text, lang, source in zip(*(batch.column(i) for i in range(3))):
-                held[lang.as_py(), source.as_py()].update(words(text.as_py()))
-                if sum(map(len, held.values())) > HELD_TERMS:
+                counts = held[lang.as_py()][source.as_py()]
+                size -= len(counts)
+                counts.update(words(text.as_py()))
+                size += len(counts)
+                if size > HELD_TERMS:
                     yield from flushed()
+                    size = 0
         yield from flushed()
 
-    rows = docs.select("text", "lang", "source")
-    found = rows.mapInArrow(counted, "lang string, source string, ordinal long, term string, n long")
-    counts = found.groupBy("lang", "source", "ordinal").agg(F.first("term").alias("term"), F.sum("n").alias("n"))
-    counts = staged(counts, "term-counts")
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = sorted(batch.column(0).to_pylist())
+            ordinals = shared.value.ordinals(keys)
+            found = [(o, key.partition(b"\0")[2].decode()) for o, key in zip(ordinals.tolist(), keys) if o >= 0]
+            columns = [pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["ordinal", "term"])
+
+    found = docs.select("text", "lang", "source").mapInArrow(counted, "lang string, source string, ordinal long, n long")
+    counts = staged(found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n")), "term-counts")
+    terms = staged(kept.select("key").mapInArrow(numbered, "ordinal long, term string"), "terms")
     shared.destroy()
-    return counts
+    return counts, terms
 
 
 def compared(counts: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
     """One block of a language's terms: what each adds to every pair of sources, and each source's own top terms."""
-    columns = ["lang", "source", "part", "item", "ordinal", "value"]
+    columns = ["lang", "source", "part", "item", "ordinal", "value"]  # terms go by their ordinals
     if counts.empty or groups.empty:
         return pd.DataFrame([], columns=columns)
     lang, n_terms, names, totals = groups.loc[0, ["lang", "n_terms", "sources", "totals"]]
     ordinals, row = np.unique(counts["ordinal"], return_inverse=True)
-    terms = np.empty(len(ordinals), object)
-    terms[row] = counts["term"]
     n = np.zeros((len(ordinals), len(names)), np.int64)
     n[row, pd.Index(names).get_indexer(counts["source"])] = counts["n"]
     p, q = shares(n, totals + 2 * n_terms), shares(n.sum(1), totals.sum() + 2 * n_terms)
@@ -170,7 +194,7 @@ def compared(counts: pd.DataFrame, groups: pd.DataFrame) -> pd.DataFrame:
         own = np.flatnonzero((n[:, k] > 0) & (p[:, k] > q))
         value = differences(p[own, k], q[own])
         best = np.lexsort((own, -value))[:TOP_TERMS]  # terms lie in lexicographic order
-        found += [(lang, name, "term", terms[i], ordinals[i], int(v)) for i, v in zip(own[best], value[best])]
+        found += [(lang, name, "term", None, ordinals[i], int(v)) for i, v in zip(own[best], value[best])]
     return pd.DataFrame(found, columns=columns).astype({"ordinal": "Int64"})
 
 
@@ -188,9 +212,11 @@ def source_divergence(
         *(F.coalesce(docs[c].cast("string"), F.lit("")).alias(k) for k, c in (("text", text_col), ("lang", lang_col), ("source", source_col)))
     )
     kept = kept_terms(docs, min_docs)
-    counts = docs.sparkSession.createDataFrame([], "lang string, source string, ordinal long, term string, n long")
-    for before, vocabulary in transducers(kept):
-        counts = counts.unionByName(term_counts(docs, before, vocabulary))
+    counts = docs.sparkSession.createDataFrame([], "lang string, source string, ordinal long, n long")
+    texts = docs.sparkSession.createDataFrame([], "ordinal long, term string")
+    for vocabulary in vocabularies(kept):
+        more, terms = term_counts(docs, kept, vocabulary)
+        counts, texts = counts.unionByName(more), texts.unionByName(terms)
 
     sizes = docs.select("lang", "source", F.lit(0).cast("long").alias("n")).distinct().unionByName(counts.select("lang", "source", "n"))
     groups = sizes.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -215,7 +241,8 @@ def source_divergence(
     group = Window.partitionBy("lang", "source")
     pairs = pairs.withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "item")))
     terms = found.where("part = 'term'").withColumn("rank", F.row_number().over(group.orderBy(F.desc("value"), "ordinal")))
-    return pairs.unionByName(terms.where(F.col("rank") <= TOP_TERMS).drop("ordinal"))
+    terms = terms.where(F.col("rank") <= TOP_TERMS).drop("item").join(texts.withColumnRenamed("term", "item"), "ordinal")
+    return pairs.unionByName(terms.drop("ordinal"))
 
 
 def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ before those behind it, and these numbers add up to the word's place on the way.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterable
 from os.path import commonprefix
 
@@ -81,3 +82,20 @@ class Transducer:
             state, place = self.targets[move], place + self.skips[move]
             step += 1
         return found
+
+
+class Vocabulary:
+    """Transducers of successive parts of the sorted words, read as one."""
+
+    def __init__(self, parts: list[tuple[bytes, int, Transducer]]):
+        """Each part has its first word and the number of words before it, in order."""
+        self.parts = parts
+
+    def ordinals(self, words: list[bytes]) -> np.ndarray:
+        """The place of each of these sorted words among all words, -1 for one that no part holds."""
+        borders = [bisect_left(words, first) for first, _, _ in self.parts] + [len(words)]
+        found = np.full(len(words), -1, np.int64)
+        for (_, before, part), a, b in zip(self.parts, borders, borders[1:]):
+            places = part.ordinals(words[a:b])
+            found[a:b] = np.where(places < 0, -1, places + before)
+        return found

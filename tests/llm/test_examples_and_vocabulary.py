@@ -175,9 +175,10 @@ def plain_divergence(rows, least: int) -> Counter:
     return found
 
 
-@pytest.mark.parametrize("small", [False, True])
-def test_divergence_of_sources(docs, rows, empty, small, monkeypatch):
-    if small:  # many transducers, blocks and flushes
+@pytest.mark.parametrize("pass_bytes", [None, 3000, 1 << 20])
+def test_divergence_of_sources(docs, rows, empty, pass_bytes, monkeypatch):
+    if pass_bytes:  # many transducers, blocks and flushes
+        monkeypatch.setattr(source_divergence, "PASS_BYTES", pass_bytes)
         monkeypatch.setattr(source_divergence, "SHARD_BYTES", 900)
         monkeypatch.setattr(source_divergence, "BLOCK_CELLS", 60)
         monkeypatch.setattr(source_divergence, "HELD_TERMS", 50)
