@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditgraph.session import staged
+from creditgraph.session import LoopState, staged
 
 
 def first_neighbours(edges: DataFrame, turn: int) -> DataFrame:
@@ -29,13 +29,14 @@ def component_roots(edges: DataFrame) -> DataFrame:
     edges, since only minimums are gathered by node.
     """
     ends = edges.where("a <> b").select("a", "b")
-    rest, moves = staged(ends.union(ends.select("b", "a")).distinct(), "edges"), []
+    state, moves = LoopState("edges"), []
+    rest = state.keep(ends.union(ends.select("b", "a")).distinct())
     while not rest.isEmpty():
         moves.append(staged(first_neighbours(rest, len(moves)), "moves"))
         to = moves[-1]
         half = rest.join(to, rest["a"] == to["node"]).select(F.col("root").alias("a"), "b").where("a <> b").distinct()
         moved = half.join(to, half["b"] == to["node"]).select("a", F.col("root").alias("b"))
-        rest = staged(moved.where("a <> b").distinct(), "edges")
+        rest = state.keep(moved.where("a <> b").distinct())
     if not moves:
         return rest.select(F.col("a").alias("node"), F.col("b").alias("root"))
     roots = moves.pop()

@@ -20,9 +20,9 @@ from creditgraph.operators.graph import merge_edges
 
 def edge_ends(edges: DataFrame) -> DataFrame:
     """Each undirected edge read in both directions: (name, other, weight)."""
-    return edges.select(
-        F.col("source").alias("name"), F.col("target").alias("other"), "weight"
-    ).unionByName(edges.select(F.col("target").alias("name"), F.col("source").alias("other"), "weight"))
+    there = F.struct(F.col("source").alias("name"), F.col("target").alias("other"))
+    back = F.struct(F.col("target").alias("name"), F.col("source").alias("other"))
+    return edges.select(F.inline(F.array(there, back)), "weight")
 
 
 def node_degrees(nodes: DataFrame, edges: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each function takes a session and the folder holding the catalogue tables and
 returns a DataFrame; jobs that store outputs write them under
-`session.job_output_dir` (overwriting) and return what they wrote.
+`session.job_output_dir` (overwriting) and return what they wrote, from a copy
+that a later run leaves alone.
 """
 
 from __future__ import annotations
@@ -10,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgraph.operators import credits, gml, mentions
-from creditgraph.plans.graph_build import CreditGraph
-from creditgraph.session import job_output_dir
+from creditgraph.operators import credits, gml, graph, mentions
+from creditgraph.plans.graph_build import CreditGraph, write_graph
+from creditgraph.session import job_output_dir, staged, stored
+from creditgraph.sources import xml
 from creditgraph.sources.catalogue import read_catalogue
-from creditgraph.sources.csv_sinks import write_edge_list, read_edge_list
+from creditgraph.sources.csv_sinks import read_edge_list, read_roster, write_edge_list, write_roster
 
 
 def catalogue_graph(spark: SparkSession, data_dir: str, **kw) -> CreditGraph:
@@ -50,9 +52,7 @@ def record_pair_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (name, full date) pairs behind node lifespans."""
-    from creditgraph.operators.graph import distinct_activity as activity
-
-    return activity(catalogue_graph(spark, data_dir).mentions)
+    return graph.distinct_activity(catalogue_graph(spark, data_dir).mentions)
 
 
 def node_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +61,8 @@ def node_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merged co-credit edges, stored as the edges table and read back."""
-    path = f"{job_output_dir(spark, 'merged_edges')}/edges"
-    g = catalogue_graph(spark, data_dir)
-    g.edges.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Merged co-credit edges, also stored as the edges table."""
+    return stored(catalogue_graph(spark, data_dir).edges, f"{job_output_dir(spark, 'merged_edges')}/edges")
 
 
 def merged_edges_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +84,7 @@ def catalogue_to_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes and edges stored as two tables from one shared mentions stage; returns their union."""
     g = catalogue_graph(spark, data_dir)
     out = job_output_dir(spark, "catalogue_to_graph")
-    g.nodes.write.mode("overwrite").parquet(f"{out}/nodes")
-    g.edges.write.mode("overwrite").parquet(f"{out}/edges")
-    from creditgraph.operators.graph import graph_elements
-
-    return graph_elements(spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/edges"))
+    return graph.graph_elements(stored(g.nodes, f"{out}/nodes"), stored(g.edges, f"{out}/edges"))
 
 
 def gml_node_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +100,9 @@ def gml_edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def gml_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole GML document as numbered lines, also written as ordered text parts."""
     g = catalogue_graph(spark, data_dir)
-    doc = gml.gml_document(g.nodes, g.edges)
-    gml.write_gml(doc, f"{job_output_dir(spark, 'gml_document')}/graph.gml")
-    return doc
+    nodes, edges = staged(g.nodes, "nodes"), staged(g.edges, "edges")
+    gml.write_gml(nodes, edges, f"{job_output_dir(spark, 'gml_document')}/graph.gml")
+    return gml.gml_document(nodes, edges)
 
 
 def edge_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +110,7 @@ def edge_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_output_dir(spark, 'edge_list_export')}/edges.tsv"
     g = catalogue_graph(spark, data_dir)
     write_edge_list(g.edges, path)
-    return read_edge_list(spark, path)
+    return staged(read_edge_list(spark, path), "edge-list")
 
 
 def combined_credits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,17 +144,13 @@ def group_role_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalised_xml_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the normalised catalogue as XML (root eprints, row eprint) and read it back."""
-    from creditgraph.sources import xml
-
     path = f"{job_output_dir(spark, 'normalised_xml_sink')}/catalogue.xml"
     xml.write_normalised_xml(credits.combined_credits(read_catalogue(spark, data_dir)), path)
-    return xml.read_normalised_xml(spark, path)
+    return staged(xml.read_normalised_xml(spark, path), "normalised")
 
 
 def roster_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the person, group and artist rosters as CSV files; return what reads back, tagged."""
-    from creditgraph.sources.csv_sinks import read_roster, write_roster
-
     records = read_catalogue(spark, data_dir)
     out = job_output_dir(spark, "roster_csv_export")
     rosters = {
@@ -175,4 +164,23 @@ def roster_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
         back = read_roster(spark, f"{out}/{tag}.csv", with_role)
         role = F.col("role") if with_role else F.lit(None).cast("string")
         parts.append(back.select(F.lit(tag).alias("roster"), "name", role.alias("role")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return staged(parts[0].unionByName(parts[1]).unionByName(parts[2]), "rosters")
+
+
+def contributors_xml_to_graph(spark: SparkSession, path: str | list[str], out: str) -> DataFrame:
+    """Nodes and edges from normalised XML in which each record has one `contributors` block.
+
+    The graph is written as GML and as an edge list under `out`.  It needs names only, so people, groups and
+    artists all count the same.
+    """
+    records = xml.read_contributors_xml(spark, path)
+    no_list = F.lit(None)
+    plain = records.select(
+        "eprintid",
+        "date",
+        "publication",
+        no_list.cast("struct<item: array<struct<type: string, name: struct<family: string, given: string>>>>").alias("contributors"),
+        no_list.cast("struct<item: array<struct<type: string, name: string>>>").alias("group_contributors"),
+        F.struct(F.col("names").alias("item")).alias("artists"),
+    )
+    return write_graph(CreditGraph(plain), out)

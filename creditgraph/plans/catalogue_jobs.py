@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditgraph.operators import catalogue, selection
-from creditgraph.operators.graph import graph_elements
 from creditgraph.operators.ordering import ordered_positions
-from creditgraph.plans.graph_build import CreditGraph
+from creditgraph.plans.graph_build import CreditGraph, write_graph
 from creditgraph.session import job_output_dir, reliable_checkpoint, staged
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import (
+    CATALOGUE_COLUMN_NAMES,
     CATALOGUE_SCHEMA,
     read_catalogue,
     read_record_xml,
@@ -177,17 +177,23 @@ def search_then_graph(
     spark: SparkSession, data_dir: str, mode: str = "artists", terms: str | None = None
 ) -> DataFrame:
     """One search's selection turned into its own dynamic graph, written as GML and edge list."""
-    from creditgraph.operators import gml
-    from creditgraph.sources.csv_sinks import write_edge_list
-
     if terms is None and mode != "all":
         terms = _first_search(spark, data_dir, mode)
     selected = selection.select_by_mode(read_catalogue(spark, data_dir), mode, terms)
-    g = CreditGraph(selected)
-    out = job_output_dir(spark, "search_then_graph")
-    g.nodes.write.mode("overwrite").parquet(f"{out}/nodes")
-    g.edges.write.mode("overwrite").parquet(f"{out}/edges")
-    nodes, edges = spark.read.parquet(f"{out}/nodes"), spark.read.parquet(f"{out}/edges")
-    gml.write_gml(gml.gml_document(nodes, edges), f"{out}/graph.gml")
-    write_edge_list(edges, f"{out}/edges.tsv")
-    return graph_elements(nodes, edges)
+    return write_graph(CreditGraph(selected), job_output_dir(spark, "search_then_graph"))
+
+
+def search_to_xml_export(
+    spark: SparkSession, data_dir: str, mode: str = "all", terms: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Save the whole records of one search as an XML export at `out`, in catalogue order.
+
+    Returns what the export holds when it is landed again, numbered by `pos` in document order.  Text comes back as
+    it was, but for characters that XML forbids; `lastmod` keeps whole seconds.
+    """
+    out = out or f"{job_output_dir(spark, 'search_to_xml_export')}/export.xml"
+    selected = selection.select_by_mode(read_catalogue(spark, data_dir), mode, terms)
+    selected = staged(selected.withColumn("first_contributor", selection.first_contributor()), "selected")
+    xml.write_export(selected, selection.catalogue_order_keys(), out)
+    landed = xml.landed_records(xml.read_export_files(spark, out))
+    return ordered_positions(landed, [F.col("chunk_id").asc()]).select("pos", *CATALOGUE_COLUMN_NAMES)

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditgraph.functions.keys import KEY_WIDTH
-from creditgraph.operators import graph, mentions, pairs
+from creditgraph.operators import gml, graph, mentions, pairs
 from creditgraph.operators.ordering import ordered_positions
 from creditgraph.session import staged
+from creditgraph.sources.csv_sinks import write_edge_list
 
 
 @dataclass
@@ -85,6 +86,14 @@ class CreditGraph:
         return graph.graph_elements(self.nodes, self.edges)
 
 
+def write_graph(g: CreditGraph, out: str) -> DataFrame:
+    """Write the graph as GML and as an edge list under `out`; returns its nodes and edges as one table."""
+    nodes, edges = staged(g.nodes, "nodes"), staged(g.edges, "edges")
+    gml.write_gml(nodes, edges, f"{out}/graph.gml")
+    write_edge_list(edges, f"{out}/edges.tsv")
+    return graph.graph_elements(nodes, edges)
+
+
 class NumberedGraph:
     """Nodes and edges with each name replaced by its place in binary name order.
 

@@ -4,7 +4,7 @@ Jobs cut long lineages with reliable checkpoints written to the folder the
 cluster names in `spark.checkpoint.dir` (shared storage on a cluster), never
 with local checkpoints, so a lost executor cannot lose materialised state.
 Job outputs that a caller does not place explicitly go under
-`spark.creditgraph.output.dir` when set, else under the checkpoint folder.
+`spark.creditgraph.output.dir` when set, else beside the checkpoints.
 """
 
 from __future__ import annotations
@@ -67,23 +67,71 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.option("compression", "zstd").parquet(path)
+    fs, folder = _file_system(df.sparkSession, path)
+    fs.deleteOnExit(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet on shared storage and read it back.
 
     Later steps read files instead of repeating the work, also after executors are lost, and
-    nothing stays cached that a later job could take for its own input.
+    nothing stays cached that a later job could take for its own input.  The files go when the
+    application ends.
     """
-    path = fresh_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, fresh_folder(df.sparkSession, name))
+
+
+class LoopState:
+    """What a loop carries from one round to the next, staged on shared storage.
+
+    Each round is deleted as soon as the next one is written, so a long loop needs no more room than
+    a short one.
+    """
+
+    def __init__(self, name: str):
+        self.name = name
+        self.path: str | None = None
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """The new state; the one before it can't be read any more."""
+        spark, previous = df.sparkSession, self.path
+        self.path = fresh_folder(spark, self.name)
+        state = _written(df, self.path)
+        if previous:
+            fs, folder = _file_system(spark, previous)
+            fs.delete(folder, True)
+        return state
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write `df` as Parquet to `path`, replacing what an earlier run left there, and return its rows.
+
+    The rows come from a copy of their own, so they stay readable after the next run has replaced the
+    files at `path`.
+    """
+    rows = staged(df, "result")
+    rows.write.mode("overwrite").parquet(path)
+    return rows
 
 
 def output_root(spark: SparkSession) -> str:
-    """Where jobs write when the caller gives no explicit location."""
+    """Where jobs write when the caller gives no explicit location.
+
+    Spark gives each application a checkpoint folder with a name of its own; outputs lie beside it, so the next
+    application finds them and replaces them.
+    """
     explicit = spark.conf.get("spark.creditgraph.output.dir", None)
     if explicit:
         return explicit.rstrip("/")
-    return f"{checkpoint_root(spark).rstrip('/')}/creditgraph-output"
+    return f"{checkpoint_root(spark).rstrip('/').rpartition('/')[0]}/creditgraph-output"
 
 
 def job_output_dir(spark: SparkSession, job: str) -> str:

@@ -20,17 +20,29 @@ from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from creditgraph.functions.names import trim_controls
-from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, GROUP_ITEM
-
-# One complete <eprint> element (with or without attributes such as a default
-# namespace); `<eprints>` and `<eprintid>` do not match.
-ELEMENT_PATTERN = r"(?s)<eprint[\s>].*?</eprint>"
-# What surrounds the elements of an export file.
-ROOT_PATTERN = r"<\?xml[^>]*\?>|</?eprints(\s[^>]*)?>"
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from creditgraph.functions.names import person_name, trim_controls
+from creditgraph.session import staged
+from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, CATALOGUE_SCHEMA, GROUP_ITEM
+
+# The tags of an `eprint` element, with or without a namespace prefix and attributes; `<eprints>` and
+# `<eprintid>` do not match.
+_TAG = r"(?:[^\s<>/:]+:)?eprint"
+_OPENING = rf"""<{_TAG}(?=[\s/>])(?:[^<>"']|"[^"<]*"|'[^'<]*')*+>"""
+_CLOSING = rf"</{_TAG}\s*>"
+# One complete element.  Comments and CDATA sections may hold any text, closing tags too.
+ELEMENT_PATTERN = (
+    rf"(?s){_OPENING}(?:(?<=/>)|"
+    rf"(?:[^<]++|<!\[CDATA\[.*?\]\]>|<!--.*?-->|<(?!/{_TAG}\s*>))*+{_CLOSING})"
+)
+# A record in the raw text of a file: up to its closing tag or, if that is missing, up to the next record.
+RECORD_PATTERN = rf"(?s){_OPENING}(?:[^<]++|<(?!/?{_TAG}[\s/>]))*+(?:{_CLOSING})?"
+RECORD_END = "</eprint>"
+# Characters that XML 1.0 cannot hold, not even escaped.
+FORBIDDEN = "".join(map(chr, [*range(9), 11, 12, *range(14, 32), 0xFFFE, 0xFFFF]))
 LASTMOD_FORMAT = r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 _PARSED_PERSON = "STRUCT<type: STRING, name: STRUCT<family: STRING, given: STRING>>"
@@ -51,6 +63,7 @@ PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_corrupt_record",
     "ignoreSurroundingSpaces": "false",
+    "ignoreNamespace": "true",
 }
 
 
@@ -147,36 +160,100 @@ def xml_contributor_names(chunks: DataFrame) -> DataFrame:
 
 
 def read_export_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Chunks, one for each `<eprint>` element, from the catalogue's XML export files.
+    """Chunks, one for each record, from whole XML export files; folders are read with all they hold.
 
-    Files are cut at `</eprint>` while they are read, so a large one is shared among tasks.  A new
-    `<eprint>` also starts a chunk, so a record that was cut off doesn't spoil the next.  The root
-    element and the XML declaration belong to no chunk.  A record cut off by the end of its file,
-    between two fields, can't be told from a complete one and keeps the fields it has.
+    A record runs from its opening tag to the next closing tag.  If another record or the end of the file comes
+    first, it stops there and is left without a closing tag, so it is rejected later and spoils neither its
+    neighbours nor its file.  Text outside records is ignored.  `chunk_id` ascends in file order.
+
+    Files are cut at `</eprint>` while they are read, so a large one is shared among tasks; one whose
+    records carry a namespace prefix is read in one piece.  Whether the last record of a file was
+    closed shows in the file's size.  That of a compressed file says nothing, so there a last record
+    counts only if something follows it, as the root's closing tag does.
     """
-    cut = spark.read.option("lineSep", "</eprint>").text(path)
-    pieces = F.split(F.regexp_replace("value", ROOT_PATTERN, ""), r"(?=<eprint[\s>])")
-    # only the last piece reached the closing tag at which the text was cut
-    closed = F.transform(pieces, lambda p, i: F.when(i == F.size(pieces) - 1, F.concat(p, F.lit("</eprint>"))).otherwise(p))
-    chunks = cut.select(
+    reader = spark.read.option("lineSep", RECORD_END).option("recursiveFileLookup", "true")
+    records = F.regexp_extract_all(F.concat("value", F.lit(RECORD_END)), F.lit(RECORD_PATTERN), 0)
+    found = reader.text(path).select(
         F.col("_metadata.file_path").alias("export_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-        F.explode(closed).alias("xml"),
-    ).where(~trim_controls(F.col("xml")).isin("", "</eprint>"))
-    return chunks.select(
-        F.monotonically_increasing_id().alias("chunk_id"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("split"),
+        (F.octet_length("value") + len(RECORD_END)).alias("bytes"),
+        F.posexplode_outer(records).alias("i", "xml"),
+    )
+    found = staged(found.select("*", F.monotonically_increasing_id().alias("row")), "export-records")
+
+    splits = found.groupBy("export_file", "split").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("row").alias("first"),
+        F.max("row").alias("last"),
+        F.sum(F.when(F.coalesce("i", F.lit(0)) == 0, F.col("bytes"))).alias("bytes"),
+        F.max("size").alias("size"),
+    )
+    file = Window.partitionBy("export_file")
+    before = Window.orderBy("export_file", "split").rowsBetween(Window.unboundedPreceding, -1)
+    # a file that does not end with a closing tag is shorter than its texts and one tag for each
+    unclosed = (F.sum("bytes").over(file) > F.col("size")) & (F.col("split") == F.max("split").over(file))
+    splits = splits.select(
+        "export_file",
+        "split",
+        (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"),
+        F.when(unclosed, F.col("last")).alias("unclosed"),
+    )
+    # one row for each 128 MB of input
+    numbered = found.where("xml is not null").join(splits, ["export_file", "split"])
+    without_end = F.expr(f"left(xml, length(xml) - {len(RECORD_END)})")
+    open_ended = F.col("row").eqNullSafe(F.col("unclosed")) & F.col("xml").endswith(RECORD_END)
+    return numbered.select(
+        (F.col("row") + F.col("shift")).alias("chunk_id"),
         "export_file",
         F.lit(None).cast("bigint").alias("search_id"),
         "exported_at",
-        "xml",
+        F.when(open_ended, without_end).otherwise(F.col("xml")).alias("xml"),
     )
 
 
-def export_element(record: Column) -> Column:
-    """A catalogue record (a struct of its columns) as the text of one `<eprint>` element."""
+def _writable(value: Column, kind: DataType) -> Column:
+    """`value` without the characters that XML forbids, in nested texts too."""
+    if isinstance(kind, StringType):
+        return F.translate(value, FORBIDDEN, "")
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda x: _writable(x, kind.elementType))
+    if isinstance(kind, StructType):
+        fields = [_writable(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    return value
+
+
+def writable(df: DataFrame) -> DataFrame:
+    """`df` without the characters that XML forbids."""
+    return df.select(*(_writable(df[f.name], f.dataType).alias(f.name) for f in df.schema))
+
+
+def export_element() -> Column:
+    """A catalogue record, given by its columns, as the text of one `<eprint>` element."""
+    kinds = StructType.fromDDL(CATALOGUE_SCHEMA)
+    record = F.struct(*(_writable(F.col(f.name), f.dataType).alias(f.name) for f in kinds))
     return F.to_xml(record, {"rowTag": "eprint", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
 
 
+DOCUMENT_START = '<?xml version="1.0" encoding="UTF-8"?>\n<eprints>'
+DOCUMENT_END = "</eprints>"
+
+
+def write_export(records: DataFrame, order: list[Column], path: str) -> None:
+    """Write whole records, ordered by `order`, as one XML document, overwriting `path`.
+
+    The document is a folder of text parts, so that many tasks write a large one; read in name order they form
+    it.  Without records it holds the root element alone.
+    """
+    frame = records.sparkSession.createDataFrame([(0, DOCUMENT_START), (2, DOCUMENT_END)], "section int, value string")
+    lines = records.select("*", F.lit(1).alias("section"), export_element().alias("value"))
+    lines = lines.unionByName(frame, allowMissingColumns=True)
+    order = [F.col("section").asc(), *order]
+    lines.repartitionByRange(*order).sortWithinPartitions(*order).select("value").write.mode("overwrite").text(path)
+
+
 def write_search_exports(searches: DataFrame, numbered: DataFrame, versions: DataFrame, out: str) -> None:
     """Write each search's records in order, as one XML document, to its `output_file` under `out`.
 
@@ -192,10 +269,9 @@ def write_search_exports(searches: DataFrame, numbered: DataFrame, versions: Dat
     files = searches.dropDuplicates(["search_id"]).select("search_id", file.alias("file"))
     first, last = (
         F.struct(F.lit(pos).cast("bigint").alias("pos"), F.lit(text).alias("value"))
-        for pos, text in ((0, '<?xml version="1.0" encoding="UTF-8"?>\n<eprints>'), (2**63 - 1, "</eprints>"))
+        for pos, text in ((0, DOCUMENT_START), (2**63 - 1, DOCUMENT_END))
     )
-    record = F.struct(*CATALOGUE_COLUMN_NAMES)
-    elements = versions.select("eprintid", "lastmod", export_element(record).alias("value"))
+    elements = versions.select("eprintid", "lastmod", export_element().alias("value"))
     records = numbered.select("search_id", "pos", "eprintid", "lastmod").join(elements, ["eprintid", "lastmod"])
     lines = files.select("*", F.inline(F.array(first, last))).unionByName(
         records.join(files, "search_id").select("search_id", "file", "pos", "value")
@@ -301,23 +377,16 @@ def reject_report(chunks: DataFrame) -> DataFrame:
     return rejects.select("chunk_id", "export_file", "exported_at", "reason")
 
 
-def write_normalised_xml(normalised: DataFrame, path: str) -> None:
-    """Write normalised records under root `eprints`, row tag `eprint`, UTF-8, overwriting.
+def _write_records_xml(records: DataFrame, path: str) -> None:
+    """One complete document for each partition: root `eprints`, row tag `eprint`, UTF-8, overwriting."""
+    options = {"rootTag": "eprints", "rowTag": "eprint", "encoding": "UTF-8"}
+    writable(records).write.mode("overwrite").options(**options).xml(path)
 
-    Each credit is written as a `credits/item` element; one part file per
-    partition, each a complete document.
-    """
-    (
-        normalised.select(
-            "eprintid", "date", "publication", F.struct(F.col("credits").alias("item")).alias("credits")
-        )
-        .write.mode("overwrite")
-        .option("rootTag", "eprints")
-        .option("rowTag", "eprint")
-        .option("encoding", "UTF-8")
-        .option("nullValue", None)
-        .xml(path)
-    )
+
+def write_normalised_xml(normalised: DataFrame, path: str) -> None:
+    """Write normalised records as XML, each credit as a `credits/item` element, overwriting `path`."""
+    credits = F.struct(F.col("credits").alias("item")).alias("credits")
+    _write_records_xml(normalised.select("eprintid", "date", "publication", credits), path)
 
 
 NORMALISED_READ_SCHEMA = (
@@ -337,3 +406,41 @@ def read_normalised_xml(spark, path: str) -> DataFrame:
     return df.select(
         "eprintid", "date", "publication", F.coalesce(F.col("credits.item"), F.array()).alias("credits")
     )
+
+
+def write_contributors_xml(normalised: DataFrame, path: str) -> None:
+    """Write normalised records as XML in which each has one `contributors` block, overwriting `path`.
+
+    An item holds its role as `type` and its `name`: `family` and `given` for people, plain text for groups and
+    artists.
+    """
+    def named(credit: Column) -> Column:
+        plain = F.when(~credit["kind"].isin("person", "creator"), credit["name"])
+        name = F.struct(credit["family"].alias("family"), credit["given"].alias("given"), plain.alias("_VALUE"))
+        return F.struct(credit["role"].alias("type"), name.alias("name"))
+
+    block = F.struct(F.transform("credits", named).alias("item")).alias("contributors")
+    _write_records_xml(normalised.select("eprintid", "date", "publication", block), path)
+
+
+CONTRIBUTORS_SCHEMA = (
+    "eprintid STRING, date STRING, publication STRING, contributors STRUCT<item: ARRAY<STRUCT<"
+    "name: STRUCT<family: STRING, given: STRING, _VALUE: STRING>>>>, _corrupt_record STRING"
+)
+
+
+def read_contributors_xml(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Records with one `contributors` block, as `eprintid`, `date`, `publication` and the list `names`.
+
+    A name with a `family` or `given` part reads `family, given`, any other one is its plain text.  Records that
+    are damaged are left out.
+    """
+    def text(item: Column) -> Column:
+        name = item["name"]
+        parted = name["family"].isNotNull() | name["given"].isNotNull()
+        return F.when(parted, person_name(name["family"], name["given"])).otherwise(name["_VALUE"])
+
+    parsed = read_export_files(spark, path).select(F.from_xml("xml", CONTRIBUTORS_SCHEMA, PARSE_OPTIONS).alias("p"))
+    records = parsed.where("p._corrupt_record is null").select("p.*")
+    items = F.coalesce("contributors.item", F.array())
+    return records.select("eprintid", "date", "publication", F.transform(items, text).alias("names"))

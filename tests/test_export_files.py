@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import glob
 import os
+import random
+import re
 import xml.etree.ElementTree as ET
 
-from creditgraph.plans import catalogue_jobs, xml_jobs
+from catalogue_rows import catalogue, record as row
+from helpers import as_multiset, sf_dir
+
+from creditgraph.operators import credits
+from creditgraph.plans import catalogue_graph, catalogue_jobs, xml_jobs
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, CATALOGUE_SCHEMA, SAVED_SEARCH_SCHEMA
+from creditgraph.sources.csv_sinks import read_edge_list
 
 
 def record(number: int, *people: str) -> str:
@@ -23,26 +30,59 @@ def document(folder: str) -> str:
     return "".join(open(part, encoding="utf-8").read() for part in sorted(glob.glob(f"{folder}/part-*")))
 
 
-def test_files_with_a_damaged_record_become_a_graph(spark, scratch_dir):
-    # Made-up exports; the second record of b.xml is cut off on purpose.
+def write_files(folder: str, files: dict[str, str]) -> str:
+    os.mkdir(folder)
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return folder
+
+
+def test_files_with_damaged_records_become_a_graph(spark, scratch_dir):
+    # Made-up exports: a record cut off by the next one, and one cut off between two fields by the end of its file.
+    cut = record(4, "Bo", "Dee").replace("</eprint>", "")
     files = {
         "a.xml": f'<?xml version="1.0"?>\n<eprints xmlns="urn:made-up">\n{record(1, "Ann", "Bo")}\n{record(2, "Cy")}</eprints>\n',
-        "b.xml": f"<eprints>{record(3, 'Ann', 'Bo')}<eprint><eprintid>4</eprintid><title>cut {record(5, 'Bo', 'Cy')}</eprints>",
+        "b.xml": f"<eprints>{record(3, 'Ann', 'Bo')}{cut}{record(5, 'Bo', 'Cy')}</eprints>",
+        "c.xml": f"<eprints>\r\n{record(6, 'Ann', 'Eve')}\r\n{cut}",
+        "d.xml": record(7, "Cy", "Eve"),
     }
-    os.mkdir(f"{scratch_dir}/in")
-    for name, text in files.items():
-        with open(f"{scratch_dir}/in/{name}", "w", encoding="utf-8") as f:
-            f.write(text)
     out = f"{scratch_dir}/out"
-    lines = [r.line for r in xml_jobs.xml_files_to_gml_graph(spark, f"{scratch_dir}/in", out).orderBy("pos").collect()]
-    assert document(f"{out}/graph.gml").splitlines() == "\n".join(lines).splitlines()
-    text = "\n".join(lines)
-    assert [text.count(f'"{name}"') > 0 for name in ("Ann", "Bo", "Cy")] == [True] * 3
-    edges = {tuple(line.split("\t")[:2]) for line in document(f"{out}/edges.tsv").splitlines()}
-    assert {("Ann", "Bo"), ("Bo", "Cy")} <= edges and ("Ann", "Cy") not in edges
-    assert {r.eprintid for r in spark.read.parquet(f"{out}/records").collect()} == {"1", "2", "3", "5"}
+    found = xml_jobs.export_files_to_graph(spark, write_files(f"{scratch_dir}/in", files), out).collect()
+    assert {r.id for r in found if r.section == "node"} == {"Ann", "Bo", "Cy", "Eve"}
+    edges = {(r.source, r.target): r.weight for r in found if r.section == "edge"}
+    assert edges == {("Ann", "Bo"): 2, ("Bo", "Cy"): 1, ("Ann", "Eve"): 1, ("Cy", "Eve"): 1}
+    assert document(f"{out}/edges.tsv").count("\n") == 4 and document(f"{out}/graph.gml").count("edge [") == 4
+    assert {r.eprintid for r in spark.read.parquet(f"{out}/records").collect()} == {"1", "2", "3", "5", "6", "7"}
     rejects = spark.read.parquet(f"{out}/rejects").collect()
-    assert [(r.reason, r.xml) for r in rejects] == [("malformed", "<eprint><eprintid>4</eprintid><title>cut ")]
+    assert [(r.reason, r.xml) for r in rejects] == [("malformed", cut)] * 2
+
+
+def test_records_of_files_are_cut_as_by_a_plain_scan(spark, scratch_dir):
+    # Made-up text in which tags lie in any order; small splits share each file among tasks.
+    rng = random.Random(4)
+    pieces = ["<eprint>", "</eprint>", '<eprint a="1">', "</eprint >", "<eprintid>1</eprintid>", "text\n", "<eprints>", "</eprints>", "é&"]
+    files = {f"{i:02}.xml": "".join(rng.choices(pieces, k=rng.choice([1, 5, 60]))) for i in range(40)}
+    folder = write_files(f"{scratch_dir}/in", files)
+    tag = re.compile(r"<(/?)eprint(?: [^>]*)?>")
+    expected = []
+    for name, text in sorted(files.items()):
+        start = None
+        for found in tag.finditer(text):
+            if start is not None:
+                expected.append((name, text[start : found.end() if found[1] else found.start()]))
+            start = None if found[1] else found.start()
+        if start is not None:
+            expected.append((name, text[start:]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        rows = xml.read_export_files(spark, folder).orderBy("chunk_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len({r.chunk_id for r in rows}) == len(rows)
+    assert [(os.path.basename(r.export_file), r.xml) for r in rows] == expected
 
 
 def test_name_parts_keep_their_order(spark):
@@ -58,16 +98,16 @@ def test_name_parts_keep_their_order(spark):
 def test_saved_search_files_hold_whole_records_that_land_again(spark, scratch_dir):
     from datetime import datetime
 
-    def row(number, date, kw, person=None, artists=None):
+    def whole(number, date, kw, person=None, artists=None):
         people = person and ([("writer", (*person, None))],)
         return (
             str(number), date, "P <1>", f"Title & {number}", kw, "archive", "show", "public",
             datetime(2010, 3, 14, 2, 30), people, None, artists and (artists,), None,
         )
 
-    records = [row(1, "1980", "clay; glass", ("Li", "Ann")), row(2, "1990", "Glass", artists=["Bo", ""]), row(3, "1970", "ink")]
-    catalogue = spark.createDataFrame(records, CATALOGUE_SCHEMA)
-    catalogue.write.parquet(f"{scratch_dir}/catalogue_records.parquet")
+    records = [whole(1, "1980", "clay; glass", ("Li", "Ann")), whole(2, "1990", "Glass", artists=["Bo", ""]), whole(3, "1970", "ink")]
+    landed_before = spark.createDataFrame(records, CATALOGUE_SCHEMA)
+    landed_before.write.parquet(f"{scratch_dir}/catalogue_records.parquet")
     searches = [(1, "keywords", "glass", None, "XML/glass.xml"), (2, "keywords", "stone", None, "../stone.xml")]
     spark.createDataFrame(searches, SAVED_SEARCH_SCHEMA).write.parquet(f"{scratch_dir}/saved_searches.parquet")
 
@@ -79,5 +119,47 @@ def test_saved_search_files_hold_whole_records_that_land_again(spark, scratch_di
     assert len(ET.fromstring(document(f"{out}/stone.xml").encode())) == 0
     landed, rejects = xml.land_chunks(xml.read_export_files(spark, f"{out}/XML/glass.xml"))
     assert rejects.count() == 0
-    want = catalogue.where("eprintid < '3'").orderBy("eprintid").collect()
+    want = landed_before.where("eprintid < '3'").orderBy("eprintid").collect()
     assert landed.select(*CATALOGUE_COLUMN_NAMES).orderBy("eprintid").collect() == want
+
+
+def odd_records(spark):
+    """Made-up records with white space, line ends, markup and characters that XML forbids."""
+    rows = [
+        row("1", "1990", " P\t", people=[("Li\x01", " ", None), (None, None, "x"), ("", "Ann", "")], artists=["", "  ", "a\r\nb\rc\n"], title="\x00t\uffff "),
+        row("2", "1990", "", groups=[("G & <H>", None), (None, "r")], title=" ", kw="]]></eprint>"),
+        row("2", "1990", "", groups=[("G & <H>", None), (None, "r")], title=" ", kw="]]></eprint>"),
+        row(" 03", None, None, people=[], artists=[], title="\U0001f642", kw=""),
+        row("4", "1991", "P", people=[("Li", "Ann", None)], artists=["\x0b"], title="x" * 70_000),
+        row("5", "1991", "P", title="not shown", visibility="hide"),
+    ]
+    return catalogue(spark, rows)
+
+
+def without_forbidden(value):
+    if isinstance(value, str):
+        return re.sub("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]", "", value)
+    return tuple(map(without_forbidden, value)) if isinstance(value, (tuple, list)) else value
+
+
+def test_a_saved_search_lands_again_in_order(spark, scratch_dir):
+    odd_records(spark).write.parquet(f"{scratch_dir}/catalogue_records.parquet")
+    out = f"{scratch_dir}/out.xml"
+    back = catalogue_jobs.search_to_xml_export(spark, scratch_dir, out=out).orderBy("pos").collect()
+    assert [(r.pos, r.eprintid) for r in back] == [(1, "4"), (2, "1"), (3, "2"), (4, "2"), (5, " 03")]
+    want = odd_records(spark).where("metadata_visibility = 'show'").collect()
+    assert as_multiset(r[1:] for r in back) == as_multiset(without_forbidden(tuple(r)) for r in want)
+    assert len(ET.fromstring(document(out).encode())) == 5
+    assert catalogue_jobs.search_to_xml_export(spark, scratch_dir, "artists", "nobody", out).count() == 0
+    assert len(ET.fromstring(document(out).encode())) == 0 and len(back) == 5
+
+
+def test_graph_from_one_contributors_block_equals_that_of_the_catalogue(spark, scratch_dir):
+    for name, records in (("odd", odd_records(spark)), ("given", spark.read.parquet(f"{sf_dir('sf0.001')}/catalogue_records.parquet"))):
+        folder = f"{scratch_dir}/{name}"
+        records.write.parquet(f"{folder}/catalogue_records.parquet")
+        xml.write_contributors_xml(credits.combined_credits(records), f"{folder}/normalised")
+        found = catalogue_graph.contributors_xml_to_graph(spark, f"{folder}/normalised", f"{folder}/out").collect()
+        expected = catalogue_graph.catalogue_to_graph(spark, folder).collect()
+        assert as_multiset(found) == as_multiset(without_forbidden(tuple(r)) for r in expected) and found
+        assert read_edge_list(spark, f"{folder}/out/edges.tsv").count() == sum(r.section == "edge" for r in found)

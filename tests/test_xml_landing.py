@@ -65,6 +65,23 @@ def test_text_kept_untrimmed_with_cdata_and_empty_children(spark):
     assert [(n.position, n.name_text) for n in names] == [(1, "Fam")]
 
 
+def test_elements_with_prefix_sections_and_spaced_tags(spark):
+    # Made-up chunks: a namespace prefix, closing tags in CDATA, a comment and an attribute, a spaced closing tag.
+    texts = [
+        '<e:eprint xmlns:e="urn:made-up"><e:eprintid>1</e:eprintid><e:artists><e:item>A</e:item></e:artists></e:eprint>',
+        "<eprint><eprintid>2</eprintid><title><![CDATA[a</eprint>b]]></title><!-- </eprint> --></eprint><eprint><eprintid>3</eprintid></eprint>",
+        "<eprint a='>'><eprintid>4</eprintid></eprint\n>",
+        "<eprint/>",
+        "<eprints><eprintid>5</eprintid></eprints>",
+        "<eprint><eprintid>6</eprintid><title><![CDATA[cut</eprint>",
+    ]
+    landed, rejects = xml.land_chunks(chunks(spark, texts))
+    rows = {r.eprintid: r for r in landed.collect()}
+    assert {key: r.chunk_id for key, r in rows.items()} == {"1": 1, "2": 2, "3": 2, "4": 3}
+    assert rows["1"].artists.item == ["A"] and rows["2"].title == "a</eprint>b"
+    assert {r.chunk_id: r.reason for r in rejects.collect()} == {4: "missing_eprintid", 5: "malformed", 6: "malformed"}
+
+
 def _brute_force(rows):
     landed, reasons = [], {}
     for cid, text in rows:
