@@ -231,6 +231,16 @@ def name_variant_candidates(nodes: DataFrame, mentions_by_name: DataFrame) -> Da
     )
 
 
+def preferred_names(mentions_by_name: DataFrame) -> DataFrame:
+    """`name` and `preferred` for every spelling that another one of the same folded key outdoes.
+
+    The preferred spelling has the most mentions, on a tie it is the smallest in binary order.
+    """
+    keyed = mentions_by_name.withColumn("folded_key", folded_key_udf()(F.col("name"))).where("folded_key <> ''")
+    best = keyed.groupBy("folded_key").agg(F.min_by("name", F.struct(-F.col("mentions"), "name")).alias("preferred"))
+    return keyed.join(best, "folded_key").where("name <> preferred").select("name", "preferred")
+
+
 def publication_year_activity(mentions: DataFrame) -> DataFrame:
     """Per publication label and known year: records, mentions, distinct names and first-time names.
 

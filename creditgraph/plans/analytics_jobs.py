@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgraph.operators import algorithms, metrics, sketches
+from creditgraph.operators import algorithms, changes, metrics, networks, sketches
 from creditgraph.operators.mentions import clean_mentions
 from creditgraph.plans.graph_build import CreditGraph, NumberedGraph
 from creditgraph.session import reliable_checkpoint, staged
-from creditgraph.sources.catalogue import read_catalogue
+from creditgraph.sources.catalogue import read_catalogue, read_record_xml
+from creditgraph.sources.xml import landed_records
 
 DEFAULT_WINDOW = (1980, 1989)
 
@@ -199,3 +200,36 @@ def publication_year_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_credit_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node name and credit kind: mentions, roles and first year."""
     return metrics.name_credit_kinds(_graph(spark, data_dir).mentions)
+
+
+def publication_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which publications share contributors, and how many."""
+    return networks.publication_network(clean_mentions(read_catalogue(spark, data_dir), extra_cols=["publication"]))
+
+
+def edge_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each collaboration stands out among its two names' ties."""
+    return networks.edge_significance(staged(_graph(spark, data_dir).edges.select("source", "target", "weight"), "edges"))
+
+
+def edge_year_weights_by_publication(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of each edge by year and publication label."""
+    return networks.edge_year_weights_by_publication(_graph(spark, data_dir).name_pairs)
+
+
+def active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate periods in which names and collaborations are active."""
+    g = _graph(spark, data_dir).keep_mentions()
+    return networks.active_periods(g.mentions, g.name_pairs)
+
+
+def catalogue_changes_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the exports would change in the catalogue, record by record."""
+    landed = staged(landed_records(read_record_xml(spark, data_dir)), "landed")
+    return changes.catalogue_changes(read_catalogue(spark, data_dir), landed)
+
+
+def graph_changes_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What merging the exports would change in the co-credit graph, edge by edge."""
+    landed = staged(landed_records(read_record_xml(spark, data_dir)), "landed")
+    return changes.graph_changes(read_catalogue(spark, data_dir), landed)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgraph.operators import credits, gml, graph, mentions
+from creditgraph.operators import credits, gml, graph, mentions, metrics
 from creditgraph.plans.graph_build import CreditGraph, write_graph
 from creditgraph.session import job_output_dir, staged, stored
 from creditgraph.sources import xml
@@ -167,6 +167,19 @@ def roster_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(parts[0].unionByName(parts[1]).unionByName(parts[2]), "rosters")
 
 
+def reconciled_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The graph in which all spellings of a name are one node, named by the commonest of them.
+
+    Names count as spellings of one another when they differ only in case, accents, punctuation or spacing.  The
+    merged spellings are stored with their preferred names, beside the GML document and the edge list.
+    """
+    out = job_output_dir(spark, "reconciled_graph")
+    g = catalogue_graph(spark, data_dir).keep_mentions()
+    by_name = g.mentions.groupBy("name").agg(F.count(F.lit(1)).alias("mentions"))
+    merges = stored(metrics.preferred_names(by_name), f"{out}/merged_names")
+    return write_graph(g.renamed(merges), out)
+
+
 def contributors_xml_to_graph(spark: SparkSession, path: str | list[str], out: str) -> DataFrame:
     """Nodes and edges from normalised XML in which each record has one `contributors` block.
 

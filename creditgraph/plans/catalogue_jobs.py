@@ -14,13 +14,11 @@ from creditgraph.session import job_output_dir, reliable_checkpoint, staged
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import (
     CATALOGUE_COLUMN_NAMES,
-    CATALOGUE_SCHEMA,
     read_catalogue,
     read_record_xml,
     read_saved_searches,
 )
-from creditgraph.streaming.exports import write_batch
-from creditgraph.streaming.jobs import CatalogueUpsert
+from creditgraph.sources.catalogue_table import CatalogueTable
 
 
 def dedupe_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,16 +49,18 @@ def current_snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_catalogue(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     """Merge newly exported versions into the catalogue, which keeps each record's latest one.
 
-    Given a `run_dir`, the exports merged there before still count, deletions included: exports
-    merged one after the other give what all at once would, and repeating one changes nothing.  Without
-    it the job starts afresh.  The merged table and the rejected chunks are written for each run.
+    Given a `run_dir`, the catalogue table lies there and is changed in place: the first run starts it from the
+    landed catalogue, later ones rewrite only the parts in which a record changed.  Exports merged one after
+    the other give what all at once would.  Without it the job starts afresh.  Each run leaves its
+    rejected chunks beside the table.
     """
     out = run_dir or f"{job_output_dir(spark, 'upsert_catalogue')}/run-{uuid.uuid4().hex}"
-    job = CatalogueUpsert(spark, read_catalogue(spark, data_dir), out)
-    batch = job.winners.next_batch()
-    job.handle(read_record_xml(spark, data_dir), batch)
-    write_batch(job.result(), f"{out}/catalogue", batch)
-    return spark.read.schema(CATALOGUE_SCHEMA).parquet(f"{out}/catalogue/batch_id={batch}")
+    scanned = staged(xml.scan_chunks(read_record_xml(spark, data_dir)), "scanned")
+    landed, rejects = xml.land_chunks_from_scan(scanned)
+    rejects.write.mode("overwrite").parquet(f"{out}/rejects")
+    table = CatalogueTable(spark, f"{out}/catalogue")
+    table.merge(landed, read_catalogue(spark, data_dir))
+    return table.records()
 
 
 def _first_search(spark: SparkSession, data_dir: str, mode: str) -> str | None:

@@ -42,6 +42,11 @@ class CreditGraph:
         self._cache["mentions"] = staged(self.mentions, "mentions")
         return self
 
+    def renamed(self, names: DataFrame) -> "CreditGraph":
+        """The graph in which every `name` listed in `names` goes by its `preferred` one."""
+        mentions = self.mentions.join(names, "name", "left").withColumn("name", F.coalesce("preferred", "name"))
+        return CreditGraph(self.records, self.key_width, self.split_size, {"mentions": mentions.drop("preferred")})
+
     @property
     def members(self) -> DataFrame:
         """Per (key, name) rows, staged: both sides of the pairing self-join read them."""

@@ -105,3 +105,29 @@ def test_exports_merged_one_after_the_other_add_up(spark, scratch_dir):
     assert first != at_once
     for _ in range(2):  # merging an export again changes nothing
         assert as_multiset(catalogue_jobs.upsert_catalogue(spark, f"{scratch_dir}/early", run).collect()) == at_once
+
+
+def test_only_buckets_with_changes_are_rewritten(spark, scratch_dir, monkeypatch):
+    import glob
+    import os
+
+    from creditgraph.sources import catalogue_table
+
+    monkeypatch.setattr(catalogue_table, "BUCKET_RECORDS", 10)
+    start = catalogue(spark, [record(str(i), "1990", lastmod=T2) for i in range(80)])
+    table = catalogue_table.CatalogueTable(spark, f"{scratch_dir}/table")
+
+    def merged(*rows):
+        landed = catalogue(spark, rows).selectExpr("bigint(7) as chunk_id", *CATALOGUE_COLUMN_NAMES)
+        table.merge(landed, start)
+        files = glob.glob(f"{scratch_dir}/table/*/bucket=*/*.parquet")
+        return {r.eprintid: r.date for r in table.records().collect()}, {(f, os.stat(f).st_mtime_ns) for f in files}
+
+    rows, files = merged(record("5", "1991", lastmod=T3))
+    assert len(rows) == 80 and rows["5"] == "1991" and len(files) > 6
+    rows, after = merged(record("5", "1992", lastmod=T1), record("6", "1992", lastmod=None))
+    assert rows["5"] == "1991" and rows["6"] == "1990" and after == files
+    rows, after = merged(record("7", lastmod=T3, status="deletion"))
+    assert "7" not in rows and len(rows) == 79 and len(after - files) == 1 and len(files - after) == 1
+    assert merged(record("7", lastmod=T3, status="deletion")) == (rows, after)
+    assert "7" not in merged(record("7", "1999", lastmod=T2))[0]
