@@ -38,9 +38,14 @@ def dedupe_catalogue(records: DataFrame) -> DataFrame:
     )
 
 
-def live_catalogue(records: DataFrame) -> DataFrame:
-    """The current snapshot without records whose latest status is `deletion`."""
-    return dedupe_catalogue(records).where(F.col("eprint_status") != "deletion")
+def live_catalogue(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current snapshot without records whose latest status is `deletion`.
+
+    Name the `columns` you need, and no others are shuffled.
+    """
+    columns = columns or CATALOGUE_COLUMN_NAMES
+    latest = _latest_by(records, "eprintid", F.col("lastmod"), list(dict.fromkeys([*columns, "eprint_status"])))
+    return latest.where(F.col("eprint_status") != "deletion").select(*columns)
 
 
 def distinct_versions(records: DataFrame) -> DataFrame:

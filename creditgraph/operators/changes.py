@@ -13,13 +13,11 @@ from creditgraph.functions.names import clean_name
 from creditgraph.operators.catalogue import live_catalogue, upsert_catalogue
 from creditgraph.operators.credits import credit_array
 from creditgraph.operators.graph import publications_text
-from creditgraph.operators.mentions import clean_mentions
+from creditgraph.operators.mentions import GRAPH_COLUMNS, clean_mentions
 from creditgraph.operators.pairs import key_members, name_pairs
 from creditgraph.session import staged
 from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES
 
-GRAPH_COLUMNS = ["eprintid", "date", "publication", "contributors", "group_contributors", "artists"]
-
 
 def touched_records(records: DataFrame, landed: DataFrame) -> DataFrame:
     """`before` and `after`, each a whole record or null, for every `eprintid` that the exports hold."""
@@ -85,7 +83,7 @@ def graph_changes(records: DataFrame, landed: DataFrame) -> DataFrame:
     found = staged(touched_records(records, landed), "touched-records")
     differs = ~F.struct(*(F.col(f"before.{c}") for c in GRAPH_COLUMNS)).eqNullSafe(F.struct(*(F.col(f"after.{c}") for c in GRAPH_COLUMNS)))
     ids = landed.select("eprintid").distinct()
-    untouched = live_catalogue(records.join(ids, "eprintid", "left_anti")).select(*GRAPH_COLUMNS)
+    untouched = live_catalogue(records.join(ids, "eprintid", "left_anti"), GRAPH_COLUMNS)
     kept = found.where(~differs).select(*(F.col(f"after.{c}") for c in GRAPH_COLUMNS))
     columns = ["record_key", "label", "name", "year"]
     constant = staged(clean_mentions(untouched.unionByName(kept)).select(*columns), "constant-mentions")

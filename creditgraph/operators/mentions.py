@@ -15,6 +15,8 @@ from creditgraph.functions.names import clean_name
 from creditgraph.functions.temporal import year_of
 from creditgraph.operators.credits import credit_array
 
+# What mentions are made of.
+GRAPH_COLUMNS = ["eprintid", "date", "publication", "contributors", "group_contributors", "artists"]
 MENTION_COLUMNS = ["eprintid", "record_key", "label", "date", "year", "kind", "role", "name"]
 
 

@@ -26,9 +26,11 @@ DEFAULT_SPLIT_SIZE = 256
 REPEAT_BLOCK = 10_000
 
 
-def key_members(mentions: DataFrame, key: str = "record_key") -> DataFrame:
+def key_members(mentions: DataFrame, key: str = "record_key", copies: str | None = None) -> DataFrame:
     """One row per (key, name): `m` mentions, plus the key's `start`, `end`, `n` and `d`.
 
+    A row stands for as many mentions as its column `copies` says, without one for a single mention.
+
     `first_year`/`last_year` are the name's years within the key;
     `start`/`end` are the key's minimum and maximum known year over all its
     mentions; `n` is its mention count and `d` its number of distinct names.
@@ -36,7 +38,7 @@ def key_members(mentions: DataFrame, key: str = "record_key") -> DataFrame:
     rows, joined back on the key.
     """
     per_name = mentions.groupBy(key, "label", "name").agg(
-        F.count(F.lit(1)).alias("m"),
+        (F.sum(copies) if copies else F.count(F.lit(1))).alias("m"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )

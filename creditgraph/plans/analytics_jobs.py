@@ -83,7 +83,7 @@ def keyword_cooccurrence_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def ego_network(spark: SparkSession, data_dir: str, center: str | None = None) -> DataFrame:
     g = _graph(spark, data_dir)
     center = center if center is not None else most_credited_name(g)
-    return metrics.ego_network(g.edges, center or "")
+    return metrics.ego_network(staged(g.edges, "edges"), center or "")
 
 
 def graph_time_window(

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditgraph.operators import catalogue, selection
+from creditgraph.operators import catalogue, pairs, selection
+from creditgraph.operators.mentions import GRAPH_COLUMNS, clean_mentions
 from creditgraph.operators.ordering import ordered_positions
 from creditgraph.plans.graph_build import CreditGraph, write_graph
 from creditgraph.session import job_output_dir, reliable_checkpoint, staged
@@ -43,7 +44,7 @@ def catalogue_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_snapshot_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged edges of the live catalogue: latest versions, deletions left out."""
-    return CreditGraph(catalogue.live_catalogue(read_catalogue(spark, data_dir))).edges
+    return CreditGraph(catalogue.live_catalogue(read_catalogue(spark, data_dir), GRAPH_COLUMNS)).edges
 
 
 def upsert_catalogue(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -148,19 +149,18 @@ def edges_per_saved_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged edges among the records each saved search selects, keyed by search.
 
     Edges are built once per distinct query (mode plus sorted terms) and then
-    attached to every saved search with that query.
+    attached to every saved search with that query.  Names are cleaned once per version of a record,
+    however many queries select it, and copies of a version are carried as a count.
     """
-    from creditgraph.operators import pairs
-    from creditgraph.operators.mentions import clean_mentions
-
     records = read_catalogue(spark, data_dir)
     signatures = selection.search_signatures(read_saved_searches(spark, data_dir))
-    matches = selection.expand_copies(selection.signature_matches(records, signatures))
-    selected = matches.join(records.dropDuplicates(["eprintid", "lastmod"]), ["eprintid", "lastmod"])
-    mentions = clean_mentions(selected, extra_cols=["signature"])
+    matches = selection.signature_matches(records, signatures)
+    versions = records.select(*GRAPH_COLUMNS, "lastmod").dropDuplicates(["eprintid", "lastmod"])
+    mentions = clean_mentions(versions, extra_cols=["lastmod"]).join(matches, ["eprintid", "lastmod"])
     # Pairs form within one query's copy of a record key: scope the key by query.
     scoped = mentions.withColumn("record_key", F.concat(F.col("signature"), F.lit("\u0001"), "record_key"))
-    found = pairs.name_pairs(pairs.key_members(scoped)).withColumn(
+    members = staged(pairs.key_members(scoped, copies="copies"), "members")
+    found = pairs.name_pairs(members).withColumn(
         "signature", F.substring_index("record_key", "\u0001", 1)
     )
     per_query = found.groupBy("signature", "source", "target").agg(

@@ -32,10 +32,12 @@ class LandExports:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         scanned = xml.scan_chunks(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        landed, rejects = xml.land_chunks_from_scan(scanned)
-        write_batch(landed.select(*xml.LANDED_COLUMNS), self.records, batch_id)
-        write_batch(rejects, self.quarantine, batch_id)
-        scanned.unpersist()
+        try:
+            landed, rejects = xml.land_chunks_from_scan(scanned)
+            write_batch(landed.select(*xml.LANDED_COLUMNS), self.records, batch_id)
+            write_batch(rejects, self.quarantine, batch_id)
+        finally:
+            scanned.unpersist()
 
     def result(self) -> DataFrame:
         return read_log(self.spark, self.records, LANDED_SCHEMA)
@@ -62,10 +64,12 @@ class CatalogueUpsert:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         scanned = xml.scan_chunks(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        landed, rejects = xml.land_chunks_from_scan(scanned)
-        self.winners.append(_best_landed(landed.select(*xml.LANDED_COLUMNS)), batch_id)
-        write_batch(rejects, self.quarantine, batch_id)
-        scanned.unpersist()
+        try:
+            landed, rejects = xml.land_chunks_from_scan(scanned)
+            self.winners.append(_best_landed(landed.select(*xml.LANDED_COLUMNS)), batch_id)
+            write_batch(rejects, self.quarantine, batch_id)
+        finally:
+            scanned.unpersist()
 
     def result(self) -> DataFrame:
         return catalogue.upsert_catalogue(self.base, self.winners.read())
