@@ -6,6 +6,7 @@ and each text is scored from its own n-grams in numpy.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,8 +19,9 @@ from creditgraph.llm.corpus import read_documents
 
 BUCKETS = 1 << 16
 SIZES = (1, 2, 3, 4)
-#: About so many labelled texts at most are learned from, spread evenly over all of them.
+#: About so many labelled texts at most are learned from, spread evenly over those of each language.
 TRAINING_TEXTS = 40_000
+HASHES = 1 << 40
 UNKNOWN = "und"
 PIECE = 1 << 20  # characters handled at once
 
@@ -46,12 +48,14 @@ def hashed_ngrams(text: str) -> Iterator[np.ndarray]:
 def fit(labelled: DataFrame, text_col: str, label_col: str, most: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities, from about `most` of the labelled rows at most.
 
-    The driver gets one count for each language and bucket, however many rows there are.
+    Every language may give the same number of rows, so a rare one gives all of its own.  The driver gets
+    one count for each language and bucket, however many rows there are.
     """
     rows = labelled.select(labelled[text_col].alias("text"), labelled[label_col].cast("string").alias("label"))
     rows = rows.where("text is not null and label is not null")
-    share = min(1.0, most / max(1, rows.count()))
-    spread = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))
+    sizes = rows.groupBy("label").count().collect()
+    limits = [x for label, n in sizes for x in (F.lit(label), F.lit(math.ceil(min(1.0, most / len(sizes) / n) * HASHES)))]
+    spread = F.pmod(F.xxhash64("text"), F.lit(HASHES)) < F.create_map(*limits)[F.col("label")] if sizes else F.lit(False)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -296,6 +296,17 @@ def test_language_is_told_on_texts_not_learned_from(spark, docs, empty):
     assert labels == [] and {r.lang_pred for r in language.predict_language(docs, labels, matrix).collect()} == {"und"}
 
 
+def test_rare_languages_keep_their_texts_and_ties_go_by_name(spark):
+    rows = [(f"abc {i}", "big") for i in range(2000)] + [(f"xyz {i}", "rare") for i in range(5)]
+    labels, matrix = language.fit(spark.createDataFrame(rows, "text string, lang string"), "text", "lang", most=100)
+    alone = language.fit(spark.createDataFrame(rows[2000:], "text string, lang string"), "text", "lang")[1]
+    assert labels == ["big", "rare"] and np.array_equal(matrix[1], alone[0])
+    table = spark.createDataFrame([(1, "same", "b"), (2, "same", "a"), (3, "same", None)], "doc_id int, text string, lang string")
+    found = language.predict_language(table, *language.fit(table, "text", "lang")).collect()
+    assert {(r.lang_pred, r.score) for r in found} == {("a", 0.5)}
+    assert corpus_pipeline.known_language(spark, table, "").count() == 0
+
+
 def test_texts_with_letters_stay_without_any_label(spark, docs, rows):
     for table in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
         kept = corpus_pipeline.known_language(spark, table, "")
