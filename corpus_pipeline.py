@@ -12,23 +12,25 @@ from pyspark.sql import functions as F
 
 from creditgraph.llm.corpus import read_documents, tokenizer_path
 from creditgraph.llm.exact_copies import without_copies
-from creditgraph.llm.language import UNKNOWN, fit, has_letter, language_column
+from creditgraph.llm.language import fit, has_letter, language_column
 from creditgraph.llm.mixing import mix_sources
 from creditgraph.llm.near_copies import without_near_copies
 from creditgraph.llm.packing import pack_documents
 from creditgraph.session import staged
 
+CLEAR_SCORE = 0.5  # how likely the language of a document must be, at least
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a letter.
+    """Documents whose language is clear.
 
-    Of the classifier's verdicts only `und`, no letter, rejects a document; any language stays, whatever its
-    score.  Without labelled texts there is nothing to learn from, and the letters alone decide.
+    A document goes if its text has no letter or if no language is likelier than all others together.  Without labelled
+    texts there is nothing to learn from, and the letters alone decide.
     """
     labels, matrix = fit(docs, "text", "lang")
     if not labels:
         return docs.where(F.udf(has_letter, "boolean")("text"))
-    return docs.where(language_column(spark, labels, matrix)(F.col("text"))["lang_pred"] != UNKNOWN)
+    return docs.where(language_column(spark, labels, matrix)(F.col("text"))["score"] > CLEAR_SCORE)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
