@@ -50,7 +50,7 @@ def streaming_catalogue_upsert(spark: SparkSession, data_dir: str, run_dir: str
 def _edge_state(spark: SparkSession, data_dir: str, job_name: str, run_dir: str | None) -> EdgeState:
     out = _run_folder(spark, job_name, run_dir)
     job = EdgeState(spark, out)
-    run_stream(_stream(spark, data_dir), job.handle, f"{out}/_checkpoint")
+    job.run(_stream(spark, data_dir), f"{out}/_checkpoint")
     return job
 
 

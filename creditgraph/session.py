@@ -16,12 +16,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on: adaptive execution (coalescing, skew-join
-# splitting) and binary, zone-free timestamps.
+# splitting), binary, zone-free timestamps, and streaming state on disk.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -8,11 +8,11 @@ overwrite mode.  A batch replayed after a failure or restart therefore
 rewrites exactly the same rows: with the checkpointed offsets this gives
 exactly-once output without a transactional table format.
 
-Keyed state that must survive across batches (per-key name counts, edge
-contributions, latest landed versions) is kept as append-only logs merged on
-read: every merge rule used here (sums, minima, maxima, a total order for
-winners) is associative, so the current value is an aggregate over the log
-and a batch's update depends only on the log before that batch.
+Results that build up over batches (edge contributions, latest landed
+versions) are kept as append-only logs merged on read: every merge rule used
+here (sums, minima, maxima, a total order for winners) is associative, so the
+current value is an aggregate over the log.  What a batch has to look up by key
+lies in Spark's state store (`key_state.py`).
 """
 
 from __future__ import annotations

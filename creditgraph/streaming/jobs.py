@@ -1,7 +1,7 @@
 """Streaming jobs: landing, catalogue upserts, edge weights, first-seen edges and daily counts.
 
 Each job is a class holding its output folders with a `handle(batch,
-batch_id)` method for `foreachBatch` and a `result()` that reads the merged
+batch_id)` method for `foreachBatch` and a `result()` or `edges()` that reads the merged
 state back.  Every handler writes only `batch_id=N` folders, so a replayed
 batch is idempotent.
 """
@@ -17,6 +17,7 @@ from creditgraph.operators.mentions import clean_mentions
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import CATALOGUE_SCHEMA
 from creditgraph.streaming.exports import FoldedLog, read_log, run_stream, write_batch
+from creditgraph.streaming.key_state import MEMBER_SCHEMA, touched_members
 
 REJECT_SCHEMA = "chunk_id BIGINT, export_file STRING, exported_at TIMESTAMP_NTZ, xml STRING, reason STRING"
 LANDED_SCHEMA = f"chunk_id BIGINT, {CATALOGUE_SCHEMA}"
@@ -86,102 +87,67 @@ def _best_landed(landed: DataFrame) -> DataFrame:
     return best.select("w.*")
 
 
-MEMBER_SCHEMA = (
-    "record_key STRING, label STRING, name STRING, m BIGINT, first_year INT, last_year INT, "
-    "first_seen TIMESTAMP_NTZ"
-)
-EDGE_DELTA_SCHEMA = (
+CONTRIBUTION_SCHEMA = (
     "source STRING, target STRING, weight BIGINT, start INT, `end` INT, first_seen TIMESTAMP_NTZ"
 )
 
 
-def _members(mentions: DataFrame) -> DataFrame:
-    return mentions.groupBy("record_key", "label", "name").agg(
-        F.count(F.lit(1)).alias("m"),
-        F.min("year").alias("first_year"),
-        F.max("year").alias("last_year"),
-        F.min("exported_at").alias("first_seen"),
-    )
-
-
-def _merge_members(log: DataFrame) -> DataFrame:
-    return log.groupBy("record_key", "label", "name").agg(
-        F.sum("m").cast("bigint").alias("m"),
-        F.min("first_year").alias("first_year"),
-        F.max("last_year").alias("last_year"),
-        F.min("first_seen").alias("first_seen"),
-    )
+class EdgeState:
+    """Merged edge weights, spans and first-visible times maintained over the export stream.
 
+    Spark's state store holds the names of each record key, so a batch reads and pairs only the keys that it
+    touches, however long the stream has run.  What their pairs gain goes to a log of one folder per batch.  The
+    current edges are sums, minima and maxima over that log, so results do not depend on batch sizes, arrival
+    order or restarts.
+    """
 
-def _merge_contributions(log: DataFrame) -> DataFrame:
-    return log.groupBy("source", "target").agg(
-        F.sum("weight").cast("bigint").alias("weight"),
-        F.min("start").alias("start"),
-        F.max("end").alias("end"),
-        F.min("first_seen").alias("first_seen"),
-    )
+    def __init__(self, spark: SparkSession, out: str):
+        self.spark = spark
+        self.touched = f"{out}/touched_members"
+        self.contributions = f"{out}/edge_contributions"
 
+    def run(self, stream: DataFrame, checkpoint: str, **kw):
+        """Take in all exports of `stream`, going on after the last batch committed in `checkpoint`."""
+        landed, _ = xml.land_chunks(stream)
+        return run_stream(touched_members(clean_mentions(landed, extra_cols=["exported_at"])), self.handle, checkpoint, **kw)
 
-def _keyed_pairs(members: DataFrame) -> DataFrame:
-    """Name pairs of each key: weight m*k, the key's year span and the pair's first-visible time.
+    def handle(self, members: DataFrame, batch_id: int) -> None:
+        # written first: the pairing below reads the members twice, the state must move on once
+        members.write.mode("overwrite").parquet(self.touched)
+        written = self.spark.read.schema(MEMBER_SCHEMA).parquet(self.touched)
+        write_batch(_contributions(written), self.contributions, batch_id)
 
-    A pair of mentions is visible once both chunks have arrived, so a name
-    pair's earliest visibility in a key is the later of the two names'
-    earliest arrivals there.
-    """
-    per_key = members.groupBy("record_key").agg(
-        F.count(F.lit(1)).alias("d"),
-        F.min("first_year").alias("start"),
-        F.max("last_year").alias("end"),
-    )
-    shaped = members.select("record_key", "label", "name", "m", "first_seen").join(per_key, "record_key")
-    found = pairs.name_pairs(shaped, carry=["first_seen"])
-    return found.select(
-        "source",
-        "target",
-        F.col("pair_rows").alias("weight"),
-        "start",
-        "end",
-        F.greatest("first_seen_source", "first_seen_target").alias("first_seen"),
-    )
+    def edges(self) -> DataFrame:
+        return _merge_contributions(read_log(self.spark, self.contributions, CONTRIBUTION_SCHEMA))
 
 
-class EdgeState:
-    """Merged edge weights, spans and first-visible times maintained over the export stream.
+def _contributions(members: DataFrame) -> DataFrame:
+    """What the pairs of touched keys add to their edges.
 
-    Per batch: landed mentions are reduced to (key, name) counts and logged;
-    for the keys the batch touches, all pairs are recomputed from the member
-    state before and after the batch, and the difference (weights) plus the
-    new spans and visibility times is logged as edge contributions.  The
-    current edges are sums, minima and maxima over that log, so results do
-    not depend on batch sizes, arrival order or restarts.
+    A pair of mentions is visible once both chunks have arrived, so a name pair's earliest visibility in a
+    key is the later of the two names' earliest arrivals there.
     """
-
-    def __init__(self, spark: SparkSession, out: str, fold_every: int = 20):
-        self.spark = spark
-        self.members = FoldedLog(spark, f"{out}/members", MEMBER_SCHEMA, _merge_members, fold_every)
-        self.contributions = FoldedLog(
-            spark, f"{out}/edge_contributions", EDGE_DELTA_SCHEMA, _merge_contributions, fold_every
+    found = pairs.name_pairs(members, carry=["m_before", "first_seen", "changed"])
+    changed = found.where(F.col("changed_source") | F.col("changed_target"))
+    return _merge_contributions(
+        changed.select(
+            "source",
+            "target",
+            (F.col("pair_rows") - F.col("m_before_source") * F.col("m_before_target")).alias("weight"),
+            "start",
+            "end",
+            F.greatest("first_seen_source", "first_seen_target").alias("first_seen"),
         )
+    )
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        landed, _ = xml.land_chunks(batch)
-        mentions = clean_mentions(landed, extra_cols=["exported_at"])
-        fresh = _members(mentions).persist(StorageLevel.MEMORY_AND_DISK)
-        touched = fresh.select("record_key").distinct()
-        old_state = self.members.read(before=batch_id).join(touched, "record_key", "left_semi")
-        new_state = _merge_members(old_state.unionByName(fresh))
-        added = _keyed_pairs(new_state)
-        removed = _keyed_pairs(old_state).select(
-            "source", "target", (-F.col("weight")).alias("weight"), "start", "end", "first_seen"
-        )
-        delta = _merge_contributions(added.unionByName(removed))
-        self.members.append(fresh, batch_id)
-        self.contributions.append(delta, batch_id)
-        fresh.unpersist()
 
-    def edges(self) -> DataFrame:
-        return self.contributions.read().where(F.col("weight") > 0)
+def _merge_contributions(log: DataFrame) -> DataFrame:
+    return log.groupBy("source", "target").agg(
+        F.sum("weight").cast("bigint").alias("weight"),
+        F.min("start").alias("start"),
+        F.max("end").alias("end"),
+        F.min("first_seen").alias("first_seen"),
+    )
 
 
 class DailyExportCounts:
@@ -246,7 +212,7 @@ class DailyExportCounts:
         )
 
 
-def land_stream(stream: DataFrame, job: LandExports | CatalogueUpsert | EdgeState, checkpoint: str, **kw):
+def land_stream(stream: DataFrame, job: LandExports | CatalogueUpsert, checkpoint: str, **kw):
     """Drive a batch-handling job over `stream` with progress in `checkpoint`."""
     return run_stream(stream, job.handle, checkpoint, **kw)
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from helpers import as_multiset, sf_dir
 from creditgraph.operators import catalogue
 from creditgraph.plans import streaming_jobs
 from creditgraph.plans.graph_build import CreditGraph
+from creditgraph.session import RECOMMENDED_CONF
 from creditgraph.sources import xml
 from creditgraph.sources.catalogue import CATALOGUE_COLUMN_NAMES, read_catalogue, read_record_xml
 from creditgraph.streaming.exports import read_export_stream, run_stream
@@ -32,20 +35,24 @@ def feed(spark, tmp_path_factory):
     return data, files, root
 
 
-def run_in_two_steps(spark, files, root, name, handler):
+def run_in_two_steps(spark, files, root, name, run):
     src = root / f"{name}-in"
     src.mkdir()
     ckpt = str(root / f"{name}-ckpt")
     for step in (files[:2], files[2:]):
         for f in step:
             shutil.copy(f, src)
-        run_stream(read_export_stream(spark, str(src), max_files_per_trigger=1), handler, ckpt)
+        run(read_export_stream(spark, str(src), max_files_per_trigger=1), ckpt)
+
+
+def handled_by(job):
+    return lambda stream, checkpoint: run_stream(stream, job.handle, checkpoint)
 
 
 def test_land_exports_restart_and_replay(spark, feed):
     data, files, root = feed
     job = LandExports(spark, str(root / "land"))
-    run_in_two_steps(spark, files, root, "land", job.handle)
+    run_in_two_steps(spark, files, root, "land", handled_by(job))
     batch = read_record_xml(spark, data)
     want_landed, want_rejects = xml.land_chunks(batch)
     assert as_multiset(job.result().select(*xml.LANDED_COLUMNS).collect()) == as_multiset(
@@ -63,7 +70,7 @@ def test_land_exports_restart_and_replay(spark, feed):
 def test_edge_state_equals_merged_edges(spark, feed):
     data, files, root = feed
     job = EdgeState(spark, str(root / "edges"))
-    run_in_two_steps(spark, files, root, "edges", job.handle)
+    run_in_two_steps(spark, files, root, "edges", job.run)
     landed, _ = xml.land_chunks(read_record_xml(spark, data))
     g = CreditGraph(landed)
     want = g.edges.select("source", "target", "weight", "start", "end")
@@ -86,7 +93,7 @@ def test_catalogue_upsert_stream_equals_batch(spark, feed):
     data, files, root = feed
     base = read_catalogue(spark, data)
     job = CatalogueUpsert(spark, base, str(root / "upsert"))
-    run_in_two_steps(spark, files, root, "upsert", job.handle)
+    run_in_two_steps(spark, files, root, "upsert", handled_by(job))
     landed, _ = xml.land_chunks(read_record_xml(spark, data))
     want = catalogue.upsert_catalogue(base, landed.select(*xml.LANDED_COLUMNS))
     assert as_multiset(job.result().collect()) == as_multiset(want.select(*CATALOGUE_COLUMN_NAMES).collect())
@@ -118,24 +125,73 @@ def test_daily_counts_equal_batch(spark, feed):
 def test_folded_state_with_replays(spark, feed):
     data, files, root = feed
     batches = [spark.read.parquet(f) for f in files]
-    edges_job = EdgeState(spark, str(root / "folded-edges"), fold_every=2)
-    upsert_job = CatalogueUpsert(spark, read_catalogue(spark, data), str(root / "folded-upsert"), fold_every=2)
+    job = CatalogueUpsert(spark, read_catalogue(spark, data), str(root / "folded-upsert"), fold_every=2)
     for i, b in enumerate(batches):
-        edges_job.handle(b, i)
-        upsert_job.handle(b, i)
+        job.handle(b, i)
     # replay the folding batch and the one after it, as a restart would
     for i in (2, 3):
-        edges_job.handle(batches[i], i)
-        upsert_job.handle(batches[i], i)
+        job.handle(batches[i], i)
     landed, _ = xml.land_chunks(read_record_xml(spark, data))
-    g = CreditGraph(landed)
-    want = g.edges.select("source", "target", "weight", "start", "end")
-    got = edges_job.edges().select("source", "target", "weight", "start", "end")
-    assert as_multiset(got.collect()) == as_multiset(want.collect())
-    base = read_catalogue(spark, data)
-    want_catalogue = catalogue.upsert_catalogue(base, landed.select(*xml.LANDED_COLUMNS))
-    assert as_multiset(upsert_job.result().collect()) == as_multiset(want_catalogue.select(*CATALOGUE_COLUMN_NAMES).collect())
-    assert os.path.isdir(str(root / "folded-edges" / "members" / "base" / "upto=2"))
+    want = catalogue.upsert_catalogue(read_catalogue(spark, data), landed.select(*xml.LANDED_COLUMNS))
+    assert as_multiset(job.result().collect()) == as_multiset(want.select(*CATALOGUE_COLUMN_NAMES).collect())
+    assert os.path.isdir(str(root / "folded-upsert" / "landed_winners" / "base" / "upto=2"))
+
+
+def test_edges_survive_a_batch_that_stops_after_writing(spark, feed):
+    data, files, root = feed
+
+    class Stopping(EdgeState):
+        def handle(self, members, batch_id):
+            super().handle(members, batch_id)
+            if batch_id == 2:
+                raise RuntimeError("stopped before the batch was committed")
+
+    folder, out, checkpoint = str(root / "staged"), str(root / "stopped"), str(root / "stopped-ckpt")
+    with pytest.raises(StreamingQueryException):
+        Stopping(spark, out).run(read_export_stream(spark, folder, max_files_per_trigger=1), checkpoint)
+    job = EdgeState(spark, out)
+    job.run(read_export_stream(spark, folder, max_files_per_trigger=1), checkpoint)
+    landed, _ = xml.land_chunks(read_record_xml(spark, data))
+    columns = ["source", "target", "weight", "start", "end"]
+    assert as_multiset(job.edges().select(*columns).collect()) == as_multiset(CreditGraph(landed).edges.select(*columns).collect())
+
+
+def export_of(chunk, record, names, year):
+    credits = "".join(f"<item><name><family>{n}</family></name></item>" for n in names)
+    text = f"<eprint><eprintid>{record}</eprintid><date>{year}</date><contributors>{credits}</contributors></eprint>"
+    return chunk, f"file-{chunk}", datetime.datetime(2020, 1, 1) + datetime.timedelta(days=chunk), text
+
+
+def test_a_batch_of_edges_reads_only_the_keys_it_touches(spark, scratch_dir):
+    """Twelve batches of equal size: each brings ten new records and a new version of the very first one."""
+    exports = []
+    for batch in range(12):
+        fresh = [export_of(batch * 11 + i, f"r{batch}-{i}", ["Ames", f"Name {batch} {i}"], 1990) for i in range(10)]
+        exports.append([*fresh, export_of(batch * 11 + 10, "first", ["Ames", "Birk"], 2000 - batch)])
+    schema = "chunk_id bigint, export_file string, exported_at timestamp_ntz, xml string"
+    for number, rows in enumerate(exports):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch_dir}/in/part={number}")
+    read = []
+
+    class Watched(EdgeState):
+        def handle(self, members, batch_id):
+            super().handle(members, batch_id)
+            read.append(self.spark.read.parquet(self.touched).count())
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, RECOMMENDED_CONF[provider])
+    try:
+        job = Watched(spark, f"{scratch_dir}/out")
+        job.run(read_export_stream(spark, f"{scratch_dir}/in/*", max_files_per_trigger=1), f"{scratch_dir}/checkpoint")
+    finally:
+        spark.conf.set(provider, before)
+    assert read == [22] * 12
+    edges = {(r.source, r.target): r for r in job.edges().collect()}
+    assert len(edges) == 121
+    repeated = next(r for r in edges.values() if r.weight > 1)
+    # two names in each of twelve versions are 12 x 12 pairs of mentions
+    assert (repeated.weight, repeated.start, repeated.end) == (144, 1989, 2000)
 
 
 @pytest.mark.parametrize(
