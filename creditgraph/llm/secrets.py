@@ -109,29 +109,41 @@ def spark_map(values: dict[str, int]) -> Column:
 
 
 def find_secrets(
-    docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    ledger: str,
+    rules: tuple[Rule, ...] = RULES,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    places: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Per row: its id and `found`, the array of secrets in its text, empty where there are none.
+    """Per row: its id, its columns `places` and `found`, the array of secrets in its text, empty where there are none.
 
-    `ledger` is a folder that this run extends and later runs can use again.  Matches are leftmost and
-    do not overlap within a rule.  A null text counts as empty.  Rows with equal ids or texts each give
-    a row; an empty table gives none.
+    `ledger` is a folder that this run extends and later runs can use again.  `places` names columns that tell
+    where a text lies, such as its path and version, so that a secret is reported at every place that holds it.
+    Matches are leftmost and do not overlap within a rule.  A null text counts as empty.  Rows with equal ids or
+    texts each give a row; an empty table gives none.
     """
     text = F.coalesce(docs[text_col], F.lit(""))
-    rows = docs.select(docs[id_col].alias("id"), text.alias("text"), F.unhex(F.sha2(text.cast("binary"), 256)).alias("blob"))
-    blobs = staged(rows.select("id", "blob"), "blobs")
+    blob = F.unhex(F.sha2(text.cast("binary"), 256)).alias("blob")
+    place = [F.struct(*[docs[c] for c in places]).alias("place")] if places else []
+    rows = docs.select(docs[id_col].alias("id"), text.alias("text"), blob, *place)
+    blobs = staged(rows.drop("text"), "blobs")
     extend_ledger(blobs, rows, ledger, rules)
     found = findings(read_ledger(docs.sparkSession, ledger), rules)
     # a text that very many documents share is spread over several join keys
     spread = found.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     salted = blobs.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int"))
     none = F.array().cast(found.schema["found"].dataType)
-    return salted.join(spread, ["blob", "salt"], "left").select(F.col("id").alias(id_col), F.coalesce("found", none).alias("found"))
+    listed = salted.join(spread, ["blob", "salt"], "left")
+    return listed.select(F.col("id").alias(id_col), *(["place.*"] if places else []), F.coalesce("found", none).alias("found"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in all documents: how many of each kind, and where."""
-    found = find_secrets(read_documents(spark, data_dir), fresh_folder(spark, "secret-ledger"))
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in all documents: how many of each kind, and where.
+
+    Given the folder `ledger` of earlier runs, it scans only texts that are new since then; without one it scans all.
+    """
+    found = find_secrets(read_documents(spark, data_dir), ledger or fresh_folder(spark, "secret-ledger"))
     listed = F.array_join(F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, r.name))).cast("long").alias(f"n_{r.name}") for r in RULES]

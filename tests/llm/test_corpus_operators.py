@@ -279,6 +279,26 @@ def test_secrets_are_scanned_once_for_each_blob(spark, docs, rows, empty, scratc
     assert secrets.find_secrets(empty, f"{scratch_dir}/none").count() == 0
 
 
+def test_secrets_are_reported_at_every_path_and_version(spark, scratch_dir):
+    leak = "token = abcdefgh12345678"  # made up for this test
+    held = [(1, "a.cfg", 1, leak), (1, "a.cfg", 2, "clean"), (2, "b.cfg", 1, leak), (3, None, None, leak), (4, "c.cfg", 1, None)]
+    files = spark.createDataFrame(held, "doc_id long, path string, blob int, text string")
+    found = secrets.find_secrets(files, f"{scratch_dir}/ledger", places=("path", "blob"))
+    assert found.columns == ["doc_id", "path", "blob", "found"]
+    same_rows([(*r[:3], len(r.found)) for r in found.collect()], [(*r[:3], int(r[3] == leak)) for r in held])
+    assert spark.read.parquet(f"{scratch_dir}/ledger").count() == 3 * 3
+
+
+def test_a_second_run_with_the_same_ledger_scans_nothing(spark, docs, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    ledger = f"{scratch_dir}/ledger"
+    first = secrets.document_secrets(spark, scratch_dir, ledger).collect()
+    scanned = spark.read.parquet(ledger).count()
+    assert scanned > 0
+    same_rows(secrets.document_secrets(spark, scratch_dir, ledger).collect(), first)
+    assert spark.read.schema(secrets.LEDGER).parquet(ledger).count() == scanned
+
+
 def test_language_is_told_on_texts_not_learned_from(spark, docs, empty):
     letters = {"aa": "abcdefgh", "bb": "efghijkl"}
     rows = [
