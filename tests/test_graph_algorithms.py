@@ -137,6 +137,13 @@ def test_triangles_and_clustering(graph):
         assert abs(r.coefficient - want) < 1e-12
 
 
+def test_triangles_whose_names_lie_in_different_parts(graph):
+    nodes, edges, names, _, adj, _ = graph
+    got = algorithms.triangle_counts(nodes, edges, listed_links=max(1, edges.count() // 6))
+    tri = {n: sum(1 for a, b in itertools.combinations(sorted(adj[n]), 2) if b in adj[a]) for n in names}
+    assert {r.name: r.triangles for r in got.collect()} == tri
+
+
 def test_label_propagation_is_within_components(graph):
     nodes, edges, *_ = graph
     comps = {r.name: r.component for r in algorithms.connected_components(nodes, edges).collect()}
