@@ -41,13 +41,14 @@ def merge_edges(pairs: DataFrame, distinct_records: bool = False) -> DataFrame:
     """Merge name pairs into one undirected edge per (source, target).
 
     `pairs` carries one row per distinct name pair and key with `pair_rows`
-    (see `name_pairs`).  weight sums pair rows, or with `distinct_records`
+    (see `name_pairs`), or has them together already (see `gathered_pairs`).  weight sums pair rows, or with `distinct_records`
     counts the keys both names share.  start/end are the earliest and latest
     known key years; the spell is null when no year is known.  publications
     joins the distinct labels as `_A_B`.
     """
     weight = F.count(F.lit(1)) if distinct_records else F.sum("pair_rows")
-    merged = pairs.groupBy("source", "target").agg(
+    gathered = ["part"] if "part" in pairs.columns else []
+    merged = pairs.groupBy(*gathered, "source", "target").agg(
         weight.cast("bigint").alias("weight"),
         F.min("start").alias("start"),
         F.max("end").alias("end"),

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 # Distinct names of one key handled by one pairing task before the key is split.
 DEFAULT_SPLIT_SIZE = 256
 REPEAT_BLOCK = 10_000
+# Parts into which the partners of a name are dealt, so that a name credited everywhere fills no single task.
+PARTNER_PARTS = 4
 
 
 def key_members(mentions: DataFrame, key: str = "record_key", copies: str | None = None) -> DataFrame:
@@ -104,6 +106,36 @@ def name_pairs(
     )
 
 
+def gathered_pairs(members: DataFrame, key: str = "record_key", split_size: int = DEFAULT_SPLIT_SIZE) -> DataFrame:
+    """The rows of `name_pairs`, all those of two names in one task, with the `part` that their target belongs to.
+
+    Grouping them by part, source and target takes no further shuffle.  A name moves there once per key with a
+    list of its partners, so its own text, the label and the years are not repeated for each pair.
+    """
+    splits = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(split_size))).cast("int")
+    lists = members.groupBy(
+        key,
+        F.pmod(F.xxhash64("name"), splits).cast("int").alias("salt"),
+        F.pmod(F.hash("name"), F.lit(PARTNER_PARTS)).alias("part"),
+    ).agg(F.collect_list(F.struct(F.col("name").alias("target"), F.col("m").alias("m_target"))).alias("partners"))
+    names = members.select(
+        key, "label", "start", "end", F.col("name").alias("source"), F.col("m").alias("m_source"),
+        F.explode(F.sequence(F.lit(0), splits - 1)).alias("salt"),
+    )
+    later = F.filter("partners", lambda x: x["target"] > F.col("source"))
+    found = names.join(lists, [key, "salt"]).select(
+        key, "label", "source", "start", "end", "m_source", "part", later.alias("partners")
+    )
+    return (
+        found.where(F.size("partners") > 0)
+        .repartition("source", "part")
+        .select(key, "label", "source", "start", "end", "m_source", "part", F.inline("partners"))
+        .select(
+            key, "label", "source", "target", "start", "end", (F.col("m_source") * F.col("m_target")).alias("pair_rows"), "part"
+        )
+    )
+
+
 def repeated(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column `times` says (1 or more), without that column.
 

@@ -56,6 +56,10 @@ class CreditGraph:
     def name_pairs(self) -> DataFrame:
         return self._get("name_pairs", lambda: pairs.name_pairs(self.members, split_size=self.split_size))
 
+    @property
+    def gathered_pairs(self) -> DataFrame:
+        return pairs.gathered_pairs(self.members, split_size=self.split_size)
+
     @property
     def cooccurrence_pairs(self) -> DataFrame:
         return pairs.cooccurrence_pairs(self.name_pairs)
@@ -76,11 +80,11 @@ class CreditGraph:
 
     @property
     def edges(self) -> DataFrame:
-        return self._get("edges", lambda: graph.merge_edges(self.name_pairs))
+        return self._get("edges", lambda: graph.merge_edges(self.gathered_pairs))
 
     @property
     def edges_distinct_records(self) -> DataFrame:
-        return graph.merge_edges(self.name_pairs, distinct_records=True)
+        return graph.merge_edges(self.gathered_pairs, distinct_records=True)
 
     @property
     def per_record_edges(self) -> DataFrame:

@@ -218,3 +218,21 @@ def test_changes_of_the_catalogue(spark, records):
     assert {r.eprintid: tuple(r[1:]) for r in rows} == expected and len(rows) == len(expected)
     assert expected["a3"][:3] == ("changed", ["artists"], ["Dee"])
     assert "a5" not in expected and "a2" not in expected and expected["a1"][0] == "removed"
+
+
+def test_edges_shuffle_a_name_once_per_record_and_not_once_per_pair(spark):
+    """A made-up record with 40 names, which have 780 pairs."""
+    from creditgraph.operators import graph, pairs
+
+    names = [(f"n{i:02}", "k", "A", 1 + i % 2, 40, 60, 1980, 1981) for i in range(40)]
+    members = spark.createDataFrame(
+        names, "name string, record_key string, label string, m long, d long, n long, start int, end int"
+    )
+    gathered = pairs.gathered_pairs(members, split_size=16)
+    columns = ["record_key", "label", "source", "target", "start", "end", "pair_rows"]
+    want = pairs.name_pairs(members).select(columns).collect()
+    assert len(want) == 780 and sorted(gathered.select(columns).collect()) == sorted(want)
+    edges = graph.merge_edges(gathered)
+    plan = edges._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(source" in line]
+    assert len(shuffles) == 1 and "target" not in shuffles[0]
