@@ -11,6 +11,7 @@ from math import isclose
 import pytest
 from catalogue_rows import catalogue, record
 from helpers import as_multiset, sf_dir
+from pyspark.sql import functions as F
 
 from creditgraph.operators import changes
 from creditgraph.operators.catalogue import dedupe_catalogue, live_catalogue, upsert_catalogue
@@ -236,3 +237,21 @@ def test_edges_shuffle_a_name_once_per_record_and_not_once_per_pair(spark):
     plan = edges._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(source" in line]
     assert len(shuffles) == 1 and "target" not in shuffles[0]
+
+
+def test_document_rows_are_put_in_order_before_they_are_rendered(spark, monkeypatch):
+    from creditgraph.operators import gml
+
+    nodes = spark.createDataFrame([("Adler, Ruth", 1980), ("Bo", None)], "name string, start int")
+    edges = nodes.crossJoin(nodes.select(F.col("name").alias("target"))).where("name < target").withColumnRenamed("name", "source")
+    text = F.lit(None).cast("string")
+    for column in ("sinterval", "onset", "terminus", "duration"):
+        nodes, edges = nodes.withColumn(column, text), edges.withColumn(column, text)
+    nodes, edges = nodes.withColumn("end", F.col("start")), edges.withColumn("end", F.col("start"))
+    edges = edges.withColumn("weight", F.lit(2)).withColumn("publications", F.lit("_P"))
+    ordered, order = [], gml.ordered_positions
+    monkeypatch.setattr(gml, "ordered_positions", lambda rows, keys: ordered.append(rows) or order(rows, keys))
+    lines = [r.line for r in gml.gml_document(nodes, edges).orderBy("pos").collect()]
+    assert lines[:2] == ["graph [", "directed 0"] and lines[-1] == "]" and len(lines) == 6
+    assert lines[3] == 'node [ id "Bo" label "Bo" ]' and lines[4].startswith('edge [ source "Adler, Ruth" target "Bo" weight 2 ')
+    assert not any("node [" in str(value) or "edge [" in str(value) for row in ordered[0].collect() for value in row)
