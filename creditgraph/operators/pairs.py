@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditgraph.functions.names import UNSAFE_CHARS
+
 # Distinct names of one key handled by one pairing task before the key is split.
 DEFAULT_SPLIT_SIZE = 256
 REPEAT_BLOCK = 10_000
@@ -109,8 +111,9 @@ def name_pairs(
 def gathered_pairs(members: DataFrame, key: str = "record_key", split_size: int = DEFAULT_SPLIT_SIZE) -> DataFrame:
     """The rows of `name_pairs`, all those of two names in one task, with the `part` that their target belongs to.
 
-    Grouping them by part, source and target takes no further shuffle.  A name moves there once per key with a
-    list of its partners, so its own text, the label and the years are not repeated for each pair.
+    Grouping them by part, source and target takes no further shuffle.  A name moves there once per key with its
+    partners, so its own text, the label and the years are not repeated for each pair.  The partners travel as
+    one text, which takes half the room of a list; it is cut at characters that no cleaned name holds.
     """
     splits = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(split_size))).cast("int")
     lists = members.groupBy(
@@ -126,12 +129,20 @@ def gathered_pairs(members: DataFrame, key: str = "record_key", split_size: int
     found = names.join(lists, [key, "salt"]).select(
         key, "label", "source", "start", "end", "m_source", "part", later.alias("partners")
     )
+    between, before_count = UNSAFE_CHARS[2], UNSAFE_CHARS[0]
+    packed = F.transform(
+        "partners", lambda x: F.when(x["m_target"] == 1, x["target"]).otherwise(F.concat_ws(before_count, x["target"], x["m_target"]))
+    )
+    partner = F.col("partner")
+    counted = F.when(F.contains(partner, F.lit(before_count)), F.substring_index(partner, before_count, -1).cast("bigint"))
     return (
         found.where(F.size("partners") > 0)
+        .withColumn("partners", F.array_join(packed, between))
         .repartition("source", "part")
-        .select(key, "label", "source", "start", "end", "m_source", "part", F.inline("partners"))
+        .withColumn("partner", F.explode(F.split("partners", between)))
         .select(
-            key, "label", "source", "target", "start", "end", (F.col("m_source") * F.col("m_target")).alias("pair_rows"), "part"
+            key, "label", "source", F.substring_index(partner, before_count, 1).alias("target"), "start", "end",
+            (F.col("m_source") * F.coalesce(counted, F.lit(1))).alias("pair_rows"), "part",
         )
     )
 

@@ -237,6 +237,7 @@ def test_edges_shuffle_a_name_once_per_record_and_not_once_per_pair(spark):
     plan = edges._jdf.queryExecution().toString().split("== Physical Plan ==")[1]
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(source" in line]
     assert len(shuffles) == 1 and "target" not in shuffles[0]
+    assert "explode(split(partners" in plan  # partners travel as one text, not as a list
 
 
 def test_document_rows_are_put_in_order_before_they_are_rendered(spark, monkeypatch):
