@@ -18,6 +18,8 @@ is shaped for skew instead:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ DEFAULT_SPLIT_SIZE = 256
 REPEAT_BLOCK = 10_000
 # Parts into which the partners of a name are dealt, so that a name credited everywhere fills no single task.
 PARTNER_PARTS = 4
+# Name pairs that one task merges: few enough to be grouped in memory.
+PAIRS_PER_TASK = 200_000
 
 
 def key_members(mentions: DataFrame, key: str = "record_key", copies: str | None = None) -> DataFrame:
@@ -114,7 +118,12 @@ def gathered_pairs(members: DataFrame, key: str = "record_key", split_size: int
     Grouping them by part, source and target takes no further shuffle.  A name moves there once per key with its
     partners, so its own text, the label and the years are not repeated for each pair.  The partners travel as
     one text, which takes half the room of a list; it is cut at characters that no cleaned name holds.
+
+    The number of tasks follows from the number of pairs, since packed partners say little about the room that
+    their pairs take.  `members` is read for it, so give a table rather than a long plan.
     """
+    pairs = members.agg(F.sum(F.col("d") - 1)).first()[0] or 0  # each pair twice, from either name
+    tasks = max(2, math.ceil(pairs / 2 / PAIRS_PER_TASK))
     splits = F.greatest(F.lit(1), F.ceil(F.col("d") / F.lit(split_size))).cast("int")
     lists = members.groupBy(
         key,
@@ -138,7 +147,7 @@ def gathered_pairs(members: DataFrame, key: str = "record_key", split_size: int
     return (
         found.where(F.size("partners") > 0)
         .withColumn("partners", F.array_join(packed, between))
-        .repartition("source", "part")
+        .repartition(tasks, "source", "part")
         .withColumn("partner", F.explode(F.split("partners", between)))
         .select(
             key, "label", "source", F.substring_index(partner, before_count, 1).alias("target"), "start", "end",

@@ -256,3 +256,14 @@ def test_document_rows_are_put_in_order_before_they_are_rendered(spark, monkeypa
     assert lines[:2] == ["graph [", "directed 0"] and lines[-1] == "]" and len(lines) == 6
     assert lines[3] == 'node [ id "Bo" label "Bo" ]' and lines[4].startswith('edge [ source "Adler, Ruth" target "Bo" weight 2 ')
     assert not any("node [" in str(value) or "edge [" in str(value) for row in ordered[0].collect() for value in row)
+
+
+def test_more_pairs_are_merged_by_more_tasks(spark, monkeypatch):
+    from creditgraph.operators import pairs
+
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 100)
+    rows = [("k", "P", f"n{i:02}", 1, 1990, 1990, 40, 40, 1990, 1990) for i in range(40)]
+    columns = "record_key string, label string, name string, m long, first_year int, last_year int, d long, n long, start int, end int"
+    gathered = pairs.gathered_pairs(spark.createDataFrame(rows, columns))
+    assert gathered.rdd.getNumPartitions() == 8  # 780 pairs, however little room their packed names take
+    assert gathered.count() == 780
