@@ -10,7 +10,8 @@ import pytest
 
 from helpers import sf_dir
 from creditgraph.operators import algorithms, metrics, sketches
-from creditgraph.plans.graph_build import CreditGraph
+from creditgraph.plans import analytics_jobs
+from creditgraph.plans.graph_build import CreditGraph, NumberedGraph
 from creditgraph.session import reliable_checkpoint
 from creditgraph.sources.catalogue import read_catalogue
 
@@ -217,3 +218,15 @@ def test_linked_pairs_and_dense_groups_are_communities(spark):
     found = {r.name: r.community for r in algorithms.label_propagation(nodes, edges).collect()}
     assert [len({found[n] for n in g}) for g in (*groups, "yz")] == [1, 1, 1]
     assert len(set(found.values())) == 4
+
+
+def test_numbered_names_are_paired_and_compared_in_short_lists(spark, graph, monkeypatch):
+    nodes, edges, *_ = graph
+    numbered = NumberedGraph(CreditGraph(read_catalogue(spark, sf_dir("sf0.001"))))
+    named = numbered.named(numbered.edges, "source", "target").collect()
+    assert sorted(named) == sorted(edges.select("source", "target", "weight").collect())
+    given, count = [], algorithms.triangle_counts
+    monkeypatch.setattr(algorithms, "triangle_counts", lambda n, e: given.append(dict(e.dtypes)) or count(n, e))
+    found = analytics_jobs.triangle_counts(spark, sf_dir("sf0.001")).collect()
+    assert sorted(found) == sorted(count(nodes, edges).collect())
+    assert given[0]["source"] == given[0]["target"] == "int"
