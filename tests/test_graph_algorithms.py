@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from helpers import sf_dir
-from creditgraph.operators import algorithms, metrics, sketches
+from creditgraph.operators import algorithms, link_parts, metrics, sketches
 from creditgraph.plans import analytics_jobs
 from creditgraph.plans.graph_build import CreditGraph, NumberedGraph
 from creditgraph.session import reliable_checkpoint
@@ -230,3 +230,29 @@ def test_numbered_names_are_paired_and_compared_in_short_lists(spark, graph, mon
     found = analytics_jobs.triangle_counts(spark, sf_dir("sf0.001")).collect()
     assert sorted(found) == sorted(count(nodes, edges).collect())
     assert given[0]["source"] == given[0]["target"] == "int"
+
+
+def rings(spark, size=7, count=5):
+    """Rings of fully linked names, each joined to the next by one light link, and a name without links."""
+    pairs = [(r * size + a, r * size + b, 5) for r in range(count) for a in range(size) for b in range(a + 1, size)]
+    pairs += [(r * size, (r + 1) * size, 1) for r in range(count - 1)]
+    nodes = spark.createDataFrame([(i,) for i in range(size * count + 1)], "name long")
+    return nodes, spark.createDataFrame(pairs, "source long, target long, weight long")
+
+
+@pytest.mark.parametrize("loop", ["core_numbers"])
+def test_links_in_many_parts_give_what_one_part_gives(spark, monkeypatch, loop):
+    nodes, edges = rings(spark)
+    whole = {tuple(r)[0]: tuple(r)[1:] for r in getattr(algorithms, loop)(nodes, edges).collect()}
+    monkeypatch.setattr(link_parts, "LINKS_PER_SMALL_PART", 20)
+    parts = {tuple(r)[0]: tuple(r)[1:] for r in getattr(algorithms, loop)(nodes, edges).collect()}
+    assert len(whole) == 36 and parts.keys() == whole.keys()
+    assert all(parts[name] == pytest.approx(whole[name]) for name in whole)
+
+
+def test_rounds_leave_links_where_they_are(spark, monkeypatch):
+    monkeypatch.setattr(link_parts, "LINKS_PER_SMALL_PART", 20)
+    links = link_parts.LinkParts(*rings(spark))
+    plan = links.links.groupBy("part").agg({"heads": "max"})._jdf.queryExecution().executedPlan().toString()
+    links.close()
+    assert links.parts > 1 and "InMemoryTableScan" in plan and "Exchange" not in plan.split("InMemoryRelation")[0]
