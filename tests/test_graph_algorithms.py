@@ -240,7 +240,7 @@ def rings(spark, size=7, count=5):
     return nodes, spark.createDataFrame(pairs, "source long, target long, weight long")
 
 
-@pytest.mark.parametrize("loop", ["core_numbers", "pagerank"])
+@pytest.mark.parametrize("loop", ["core_numbers", "pagerank", "label_propagation"])
 def test_links_in_many_parts_give_what_one_part_gives(spark, monkeypatch, loop):
     nodes, edges = rings(spark)
     whole = {tuple(r)[0]: tuple(r)[1:] for r in getattr(algorithms, loop)(nodes, edges).collect()}
